@@ -1,0 +1,80 @@
+"""The whole job as one Spark application: raw tables in, star schema out.
+
+clean sources -> look up metadata for distinct keys -> stage -> build fact and dimension ->
+check every constraint -> replace the six tables (and the dimension quarantine table).
+
+All candidate tables are materialized and checked before the first table is written, so a
+constraint failure leaves the previous refresh intact. Numbering follows a declared order
+and the lookup answers are stored, so a rerun over the same input writes identical tables.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from castfold import schemas
+from castfold.operators.aggregates import lookup_success_summary
+from castfold.operators.keys import number_rows
+from castfold.operators.lookup import HttpTransport, MetadataLookup
+from castfold.plans import cleaning, enrichment, star
+from castfold.sources.tables import StarSchemaStore
+from castfold.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+SOURCES = ("reviews", "podcasts", "categories")
+
+
+def refresh_star_schema(
+    spark: SparkSession,
+    inputs: dict[str, str],
+    output: str,
+    base_url: str = enrichment.DEFAULT_BASE_URL,
+    transport=None,
+    input_format: str = "parquet",
+    fail_on_lookup_error: bool = False,
+) -> DataFrame:
+    """Run the full refresh; returns ``(table_name, row_count)`` per written table.
+
+    ``inputs`` maps ``reviews``, ``podcasts`` and ``categories`` to source paths. Lookup
+    answers are kept under ``{output}/lookup`` so a rerun never repeats requests; tables
+    are written under ``{output}/tables``. ``transport`` defaults to HTTP.
+    """
+    missing = [s for s in SOURCES if s not in inputs]
+    if missing:
+        raise ValueError(f"missing inputs: {missing}")
+    raw = {s: spark.read.format(input_format).load(inputs[s]) for s in SOURCES}
+    store = StarSchemaStore(spark, f"{output}/tables")
+    store.declare()
+
+    reviews = cleaning.clean_reviews(raw["reviews"])
+    podcasts = cleaning.clean_podcasts(raw["podcasts"])
+    categories = cleaning.clean_categories(raw["categories"])
+
+    lookup = MetadataLookup(f"{output}/lookup", transport or HttpTransport(), base_url)
+    results = lookup.run(enrichment.lookup_keys(cleaning.with_declared_types(raw["podcasts"], schemas.RAW_PODCASTS)),
+                         fail_on_error=fail_on_lookup_error)
+    all_ok = lookup_success_summary(results).first()["all_ok"]
+    log.info("metadata lookup: all keys succeeded = %s", all_ok)
+
+    podcasts_stored = materialize(podcasts, "s_podcasts_kaggle")
+    candidates = materialize(star.dimension_candidates(results, podcasts_stored), "d_podcasts_candidates")
+    dim, quarantine = star.build_dimension(candidates, mode="quarantine")
+    tables = {
+        "s_reviews": number_rows(reviews, None, "review_id"),
+        "s_podcasts_kaggle": podcasts_stored,
+        "s_categories": materialize(categories, "s_categories"),
+        "s_podcasts_itunes": number_rows(
+            enrichment.hits(results).select(F.col("document").alias("metadata")), None, "metadata_staging_id"
+        ),
+        "d_podcasts": dim,
+        "f_reviews": number_rows(star.fact_rows(reviews, podcasts_stored), star.FACT_COLUMNS, "review_id"),
+    }
+    validated = {name: store.validate(name, df) for name, df in tables.items()}
+    for name, df in validated.items():
+        store.replace(name, df, validated=True)
+    quarantine.write.mode("overwrite").parquet(store.path("d_podcasts_quarantine"))
+    return store.row_counts()

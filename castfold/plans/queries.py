@@ -310,3 +310,60 @@ def export_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(StarInputs(spark, folder).clean_reviews, schemas.CLEAN_REVIEWS, "roundtrip-reviews")
+
+
+# -- whole job and streams ----------------------------------------------------------------
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh into a fresh output folder, the service replayed from the audit table."""
+    from castfold.plans.pipeline import refresh_star_schema as run
+
+    s = StarInputs(spark, folder)
+    inputs = {t: f"{folder.rstrip('/')}/{t}.parquet" for t in ("reviews", "podcasts", "categories")}
+    return run(spark, inputs, scratch_path(spark, "refresh"), transport=enrichment.recorded_service(s.responses))
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_path(spark, label)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    from castfold import streaming
+
+    sink, ckpt = _stream_dirs(spark, "stream-clean")
+    return streaming.stream_clean_reviews(streaming.review_stream(spark, folder, "reviews.parquet"), sink, ckpt)
+
+
+def stream_review_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    from castfold import streaming
+
+    sink, ckpt = _stream_dirs(spark, "stream-fact")
+    podcasts = StarInputs(spark, folder).clean_podcasts
+    return streaming.review_fact_append(streaming.review_stream(spark, folder, "reviews.parquet"), podcasts, sink, ckpt)
+
+
+def stream_rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    from castfold import streaming
+
+    s = StarInputs(spark, folder)
+    sink, ckpt = _stream_dirs(spark, "stream-advisory")
+    return streaming.rating_by_advisory_stream(
+        streaming.review_stream(spark, folder, "reviews.parquet"), s.clean_podcasts, s.dim, sink, ckpt
+    )
+
+
+def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from castfold import streaming
+
+    sink, ckpt = _stream_dirs(spark, "stream-daily")
+    return streaming.daily_review_counts(streaming.review_stream(spark, folder, "reviews.parquet"), sink, ckpt)
+
+
+def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from castfold import streaming
+    from castfold.operators.lookup import MetadataLookup
+
+    s = StarInputs(spark, folder)
+    base = scratch_path(spark, "stream-lookup")
+    lookup = MetadataLookup(f"{base}/store", enrichment.recorded_service(s.responses), s.base_url)
+    return streaming.metadata_lookup_stream(streaming.podcast_stream(spark, folder, "podcasts.parquet"), lookup, f"{base}/checkpoint")
