@@ -130,6 +130,9 @@ def _converter(dtype):
 
 def register(spark) -> None:
     """Make ``spark.read.format("castfold_sqlite")`` available in this session."""
+    from castfold.workspace import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(SQLiteDataSource)
 
 

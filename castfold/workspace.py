@@ -36,3 +36,33 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``castfold`` importable in Python workers that run its data source classes.
+
+    On a cluster the package is normally installed on every executor (or passed with
+    ``--py-files``); this covers sessions where it is only on the driver's path, by zipping
+    the package into the checkpoint folder and adding it with ``addPyFile``. Only done when
+    the checkpoint folder is on a file system the driver can write with plain file I/O.
+    """
+    import os
+    import shutil
+
+    import castfold
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    root = checkpoint_root(spark)
+    local = root[5:] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    target = os.path.join(local, "castfold", f"package-{uuid.uuid4().hex}")
+    pkg_dir = os.path.dirname(os.path.abspath(castfold.__file__))
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="castfold")
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
