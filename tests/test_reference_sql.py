@@ -1,0 +1,17 @@
+"""Each job with reference SQL gives the same rows as DuckDB on the shipped tables."""
+
+import pytest
+
+from castfold.plans import queries, reference_sql, reference_sql_names
+from tests.compare import diff, duck_run
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_job_matches_reference_sql(spark, data_dir, name, scale):
+    folder = f"{data_dir}/{scale}"
+    df = getattr(queries, name)(spark, folder)
+    rows = df.collect()
+    duck_rows, duck_cols = duck_run(reference_sql(name), folder)
+    problem = diff(rows, df.columns, duck_rows, duck_cols)
+    assert problem is None, problem
