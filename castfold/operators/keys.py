@@ -3,7 +3,10 @@
 ``row_number()`` over an unpartitioned window pulls every row into one task, and
 ``monotonically_increasing_id()`` alone leaves gaps. Instead:
 
-1. range-partition on the declared order and sort within each partition;
+1. partition the rows and sort within each partition: by range on a declared order, so the
+   numbers follow that order globally; or, when the order is open, by a hash of the whole
+   row, which needs no sampling pass over the input and still gives every run over the same
+   rows the same numbers (for a fixed partition count);
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are the partition
    index and lower 33 bits the position inside the partition;
 3. store the tagged rows once (range bounds are sampled, so a recomputation could move rows
@@ -11,8 +14,9 @@
 4. count rows per partition (one row per partition), turn the counts into start offsets and
    add them back through a broadcast join whose size is bounded by the partition count.
 
-Equal sort keys always land in the same range partition, so identical rows get consecutive
-numbers, and numbering does not depend on how the input was split.
+Equal rows always land in the same partition, so identical rows get consecutive numbers, and
+numbering does not depend on how the input was split. A hot value of one column does not
+crowd one partition, because partitioning uses every column.
 """
 
 from __future__ import annotations
@@ -39,23 +43,25 @@ def number_rows(
     offset: int = 0,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``offset + 1 .. offset + N`` in ``order``.
+    """Add ``id_col`` numbering the rows ``offset + 1 .. offset + N``.
 
-    ``order`` defaults to all columns, which makes the numbering repeatable across runs. The
-    result is read from a stored copy, so it can be used by several actions without
-    renumbering. The new column comes first.
+    With ``order`` the numbers follow it (range partitioning). Without it the assignment is
+    open but repeatable: rows are hash-partitioned on all columns and sorted by all columns
+    inside each partition. The result is read from a stored copy, so it can be used by
+    several actions without renumbering. The new column comes first.
     """
     if offset < 0:
         raise ValueError("offset must be >= 0")
     spark = df.sparkSession
     cols = df.columns
-    sort = _sort_exprs(order if order is not None else cols)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_tag", F.monotonically_increasing_id())
-    )
+    if order is not None:
+        sort = _sort_exprs(order)
+        parted = df.repartitionByRange(n, *sort)
+    else:
+        sort = _sort_exprs(cols)
+        parted = df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))
+    tagged = parted.sortWithinPartitions(*sort).withColumn("_tag", F.monotonically_increasing_id())
     stored = materialize(tagged, "dense-key").withColumns(
         {
             "_part": F.shiftright("_tag", _LOCAL_BITS),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from castfold import schemas
 from castfold.functions.text import clean_text
 from castfold.functions.timestamps import parse_timestamp_ntz
-from castfold.operators.cleaning import drop_incomplete_rows, map_string_columns
+from castfold.operators.cleaning import map_string_columns
 
 
 def with_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -37,8 +37,25 @@ def clean_columns(df: DataFrame, timestamp_columns: Sequence[str] = (), extra_fo
 
 
 def clean_table(df: DataFrame, timestamp_columns: Sequence[str] = (), extra_formats: Sequence[str] = ()) -> DataFrame:
-    """Clean a source table: text rules, timestamps, then drop incomplete rows."""
-    return drop_incomplete_rows(clean_columns(df, timestamp_columns, extra_formats))
+    """Clean a source table: text rules, timestamps, then drop incomplete rows.
+
+    The text rules keep NULL as NULL and never turn a value into NULL, so completeness of
+    every column except the parsed timestamps is tested on the raw values. The test then
+    reaches the Parquet scan as ``IsNotNull`` filters, and each text rule runs once per value
+    instead of once in the filter and again in the projection. Same rows as cleaning first
+    and dropping afterwards.
+    """
+    complete = F.lit(True)
+    for f in df.schema.fields:
+        if f.name in timestamp_columns:
+            continue
+        complete = complete & F.col(f.name).isNotNull()
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            complete = complete & ~F.isnan(f.name)
+    cleaned = clean_columns(df.where(complete), timestamp_columns, extra_formats)
+    for c in timestamp_columns:
+        cleaned = cleaned.where(F.col(c).isNotNull())
+    return cleaned
 
 
 def clean_reviews(raw: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:

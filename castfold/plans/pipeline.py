@@ -71,7 +71,7 @@ def refresh_star_schema(
             enrichment.hits(results).select(F.col("document").alias("metadata")), None, "metadata_staging_id"
         ),
         "d_podcasts": dim,
-        "f_reviews": number_rows(star.fact_rows(reviews, podcasts_stored), star.FACT_COLUMNS, "review_id"),
+        "f_reviews": number_rows(star.fact_rows(reviews, podcasts_stored), None, "review_id"),
     }
     validated = {name: store.validate(name, df) for name, df in tables.items()}
     for name, df in validated.items():

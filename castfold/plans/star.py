@@ -126,9 +126,9 @@ def fact_rows(reviews: DataFrame, podcasts: DataFrame) -> DataFrame:
 
 
 def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0) -> DataFrame:
-    """``f_reviews`` rows numbered ``offset+1..offset+N`` in a repeatable order (all columns)."""
+    """``f_reviews`` rows numbered ``offset+1..offset+N``, the same numbers on every run."""
     rows = fact_rows(reviews, podcasts)
-    return number_rows(rows, FACT_COLUMNS, "review_id", offset=offset)
+    return number_rows(rows, None, "review_id", offset=offset)
 
 
 def rating_by(fact: DataFrame, dim: DataFrame, attribute: str = "advisory_rating") -> DataFrame:

@@ -17,7 +17,17 @@ from castfold.workspace import scratch_path
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Source table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before per-row string work.
+
+    A large table arrives in many splits and is left alone; a few large row groups would
+    otherwise leave most cores idle during cleaning, so they are spread round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 class StarInputs:

@@ -62,7 +62,7 @@ def review_fact_append(stream: DataFrame, podcasts: DataFrame, table: str, check
         rows = star.fact_rows(cleaning.clean_reviews(batch), podcasts)
         check_not_null(rows, ["itunes_id", "podcast_id"], "f_reviews")
         start = _stored_end(spark, offsets, epoch_id)
-        numbered = number_rows(rows, star.FACT_COLUMNS, "review_id", offset=start)
+        numbered = number_rows(rows, None, "review_id", offset=start)
         numbered.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
         end = spark.read.parquet(f"{table}/epoch={epoch_id}").agg(F.max("review_id")).first()[0]
         spark.createDataFrame([(epoch_id, int(end if end is not None else start))], "epoch long, end_id long").write.mode(
