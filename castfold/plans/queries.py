@@ -209,53 +209,47 @@ def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return star.rating_by(s.fact, s.dim, "advisory_rating")
+    joined = StarInputs(spark, folder).facts_with("advisory_rating")
+    return joined.groupBy("advisory_rating").agg(F.avg("rating").alias("average_rating"))
 
 
 def review_metadata_wide(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
-    return reports.review_metadata_wide(s.fact, s.dim)
+    cols = ("podcast_id", "rating", "author_id", "created_at")
+    return reports.review_metadata_wide(s.facts_with(*reports.WIDE_ATTRIBUTES, how="left", review_columns=cols))
 
 
 def rating_by_explicitness(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_attribute(s.fact, s.dim, "explicitness")
+    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("explicitness"), "explicitness")
 
 
 def rating_by_primary_genre(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_attribute(s.fact, s.dim, "primary_genre")
+    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("primary_genre"), "primary_genre")
 
 
 def rating_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_attribute(s.fact, s.dim, "country")
+    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("country"), "country")
 
 
 def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_genre(s.fact, s.dim)
+    return reports.rating_by_genre(StarInputs(spark, folder).facts_with("genres"))
 
 
 def rating_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_release_year(s.fact, s.dim)
+    return reports.rating_by_release_year(StarInputs(spark, folder).facts_with("release_date"))
 
 
 def rating_by_track_count_band(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_by_track_count_band(s.fact, s.dim)
+    return reports.rating_by_track_count_band(StarInputs(spark, folder).facts_with("track_count"))
 
 
 def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
-    return reports.rating_by_category(s.fact, s.clean_categories)
+    return reports.rating_by_category(s.clean_reviews, s.clean_podcasts, s.clean_categories)
 
 
 def rating_distribution_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    s = StarInputs(spark, folder)
-    return reports.rating_distribution(s.fact, s.dim, "advisory_rating")
+    return reports.rating_distribution(StarInputs(spark, folder).facts_with("advisory_rating"), "advisory_rating")
 
 
 def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +270,9 @@ def top_rated_podcasts(spark: SparkSession, folder: str, min_reviews: int = 20,
 
 def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
-    return reports.metadata_coverage(s.fact, s.dim)
+    described = s.dim.select("itunes_id", F.lit(True).alias("described"))
+    left = star.facts_with_dimension(s.clean_reviews, s.clean_podcasts, described, ["described"], "left", ("podcast_id",))
+    return reports.metadata_coverage(left)
 
 
 def metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +290,7 @@ def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, rsd:
 
 def approx_rating_quantiles_by_advisory(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     s = StarInputs(spark, folder)
-    joined = reports.joined_facts(s.fact.select("itunes_id", "rating"), s.dim, "advisory_rating")
+    joined = s.facts_with("advisory_rating")
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
     return joined.groupBy("advisory_rating").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"), q.alias("_q")

@@ -26,19 +26,17 @@ def joined_facts(fact: DataFrame, dim: DataFrame, *attributes: str) -> DataFrame
     return fact.join(dim.select("itunes_id", *attributes), "itunes_id", "inner")
 
 
-def rating_by_attribute(fact: DataFrame, dim: DataFrame, attribute: str) -> DataFrame:
-    """``attribute, reviews, average_rating`` over facts of podcasts with metadata."""
-    return _mean_and_count(joined_facts(fact.select("itunes_id", "rating"), dim, attribute), attribute)
+def rating_by_attribute(joined: DataFrame, attribute: str) -> DataFrame:
+    """``attribute, reviews, average_rating`` over facts already joined to the dimension."""
+    return _mean_and_count(joined, attribute)
 
 
-def rating_by_genre(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Each fact counts once per distinct genre of its podcast."""
-    genres = dim.select("itunes_id", F.explode(F.array_distinct("genres")).alias("genre"))
-    return _mean_and_count(fact.select("itunes_id", "rating").join(genres, "itunes_id", "inner"), "genre")
+def rating_by_genre(joined: DataFrame) -> DataFrame:
+    """Each fact counts once per distinct genre of its podcast (joined rows carry ``genres``)."""
+    return _mean_and_count(joined.select("rating", F.explode(F.array_distinct("genres")).alias("genre")), "genre")
 
 
-def rating_by_release_year(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    joined = joined_facts(fact.select("itunes_id", "rating"), dim, "release_date")
+def rating_by_release_year(joined: DataFrame) -> DataFrame:
     return _mean_and_count(joined, F.year("release_date").cast("int").alias("release_year"))
 
 
@@ -52,8 +50,7 @@ def track_count_band(col: F.Column) -> F.Column:
     ).cast("int")
 
 
-def rating_by_track_count_band(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    joined = joined_facts(fact.select("itunes_id", "rating"), dim, "track_count")
+def rating_by_track_count_band(joined: DataFrame) -> DataFrame:
     return joined.groupBy(track_count_band(F.col("track_count")).alias("band_start")).agg(
         F.count_distinct("itunes_id").cast("bigint").alias("podcasts"),
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
@@ -61,10 +58,14 @@ def rating_by_track_count_band(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def rating_by_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
-    """Facts joined to distinct (podcast, category) pairs, so repeated rows never double."""
+def rating_by_category(reviews: DataFrame, podcasts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Facts joined to distinct (podcast, category) pairs, so repeated rows never double.
+
+    The podcasts meet their categories first; the review table is joined once.
+    """
     pairs = categories.select("podcast_id", "category").distinct()
-    joined = fact.select("podcast_id", "rating").join(pairs, "podcast_id", "inner")
+    keyed = podcasts.select("podcast_id").where(F.col("itunes_id").isNotNull()).join(pairs, "podcast_id", "inner")
+    joined = reviews.select("podcast_id", "rating").join(keyed, "podcast_id", "inner")
     return joined.groupBy("category").agg(
         F.count_distinct("podcast_id").cast("bigint").alias("podcasts"),
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
@@ -72,11 +73,12 @@ def rating_by_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def review_metadata_wide(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    attrs = ["artist_name", "primary_genre", "explicitness", "advisory_rating", "track_count", "country", "release_date"]
-    return fact.select("itunes_id", "podcast_id", "rating", "author_id", "created_at").join(
-        dim.select("itunes_id", *attrs), "itunes_id", "left"
-    )
+WIDE_ATTRIBUTES = ["artist_name", "primary_genre", "explicitness", "advisory_rating", "track_count", "country", "release_date"]
+
+
+def review_metadata_wide(left_joined: DataFrame) -> DataFrame:
+    """Facts left-joined to the dimension (``star.facts_with_dimension(..., how="left")``)."""
+    return left_joined.select("itunes_id", "podcast_id", "rating", "author_id", "created_at", *WIDE_ATTRIBUTES)
 
 
 def monthly_review_volume(fact: DataFrame) -> DataFrame:
@@ -122,14 +124,13 @@ def top_rated_podcasts(summary: DataFrame, min_reviews: int = 20, top: int = 10)
     )
 
 
-def metadata_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    described = dim.select("itunes_id").distinct().withColumn("_d", F.lit(True))
-    tagged = fact.select("itunes_id").join(described, "itunes_id", "left")
-    return tagged.agg(
+def metadata_coverage(left_joined: DataFrame) -> DataFrame:
+    """Coverage from facts left-joined to a ``described`` flag of the dimension keys."""
+    return left_joined.agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.count_if(F.col("_d").isNotNull()).cast("bigint").alias("described_rows"),
+        F.count_if(F.col("described").isNotNull()).cast("bigint").alias("described_rows"),
         F.count_distinct("itunes_id").cast("bigint").alias("podcasts"),
-        F.count_distinct(F.when(F.col("_d").isNotNull(), F.col("itunes_id"))).cast("bigint").alias("described_podcasts"),
+        F.count_distinct(F.when(F.col("described").isNotNull(), F.col("itunes_id"))).cast("bigint").alias("described_podcasts"),
     ).withColumn(
         "row_share", F.when(F.col("fact_rows") > 0, F.col("described_rows") / F.col("fact_rows"))
     )
@@ -200,10 +201,8 @@ def shared_itunes_ids(raw_podcasts: DataFrame) -> DataFrame:
     return grouped.where(F.col("podcasts") >= 2)
 
 
-def rating_distribution(fact: DataFrame, dim: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
-    counts = joined_facts(fact.select("itunes_id", "rating"), dim, attribute).groupBy(attribute, "rating").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reviews")
-    )
+def rating_distribution(joined: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
+    counts = joined.groupBy(attribute, "rating").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
     # The window runs over the aggregated (group, rating) rows, a handful per group.
     total = F.sum("reviews").over(Window.partitionBy(attribute))
     return counts.withColumn("share", F.col("reviews") / total)

@@ -125,6 +125,26 @@ def fact_rows(reviews: DataFrame, podcasts: DataFrame) -> DataFrame:
     return join_resolve_key(reviews, podcasts, "podcast_id", "itunes_id").select(*FACT_COLUMNS)
 
 
+def facts_with_dimension(
+    reviews: DataFrame,
+    podcasts: DataFrame,
+    dim: DataFrame,
+    attributes: list[str],
+    how: str = "inner",
+    review_columns: tuple[str, ...] = ("podcast_id", "rating"),
+) -> DataFrame:
+    """Fact rows carrying dimension attributes, with one join over the review table.
+
+    ``(reviews JOIN podcasts) JOIN dim`` equals ``reviews JOIN (podcasts JOIN dim)`` for an
+    inner or left dimension join, so the two small sides meet first and the large review
+    table is joined once, by broadcast while the podcast side stays under the broadcast
+    threshold. ``how="left"`` keeps facts of podcasts without a dimension row.
+    """
+    keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
+    described = keyed.join(dim.select("itunes_id", *attributes), "itunes_id", how)
+    return reviews.select(*review_columns).join(described, "podcast_id", "inner")
+
+
 def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0) -> DataFrame:
     """``f_reviews`` rows numbered ``offset+1..offset+N``, the same numbers on every run."""
     rows = fact_rows(reviews, podcasts)

@@ -92,6 +92,12 @@ class StarInputs:
     def dim(self) -> DataFrame:
         return star.passing(self.candidates)
 
+    def facts_with(self, *attributes: str, how: str = "inner", review_columns=("podcast_id", "rating")) -> DataFrame:
+        """Fact rows with dimension attributes, joined once over the reviews."""
+        return star.facts_with_dimension(
+            self.clean_reviews, self.clean_podcasts, self.dim, list(attributes), how, review_columns
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
         return star.fact_rows(self.clean_reviews, self.clean_podcasts)

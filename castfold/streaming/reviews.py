@@ -81,9 +81,7 @@ def rating_by_advisory_stream(stream: DataFrame, podcasts: DataFrame, dim: DataF
 
     Every trigger rewrites the sink with the complete, current aggregate.
     """
-    joined = star.fact_rows(cleaning.clean_reviews(stream), podcasts).select("itunes_id", "rating").join(
-        dim.select("itunes_id", "advisory_rating"), "itunes_id", "inner"
-    )
+    joined = star.facts_with_dimension(cleaning.clean_reviews(stream), podcasts, dim, ["advisory_rating"])
     agg = joined.groupBy("advisory_rating").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("rating").alias("average_rating")
     )
