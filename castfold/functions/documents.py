@@ -47,7 +47,10 @@ def is_json_object(body: Column | str) -> Column:
     ``json_object_keys`` is NULL for invalid JSON, truncated JSON and non-object values, and
     unlike a variant parse it accepts repeated keys. The result is never NULL.
     """
-    return F.coalesce(F.json_object_keys(_c(body)).isNotNull(), F.lit(False))
+    b = _c(body)
+    # json_object_keys stops at the object's end; nothing but white space may follow it.
+    closed = b.rlike(r"\}[ \t\n\r]*$")
+    return F.coalesce(F.json_object_keys(b).isNotNull() & closed, F.lit(False))
 
 
 def results_list(body: Column | str) -> Column:

@@ -62,26 +62,55 @@ class HttpTransport:
     """Sends one GET per request from the executors.
 
     ``client_factory`` builds the client inside each task (it must be picklable); the default
-    uses ``urllib``. Requests within a task run on at most ``max_in_flight`` threads.
+    uses ``urllib``. Requests within a task run on at most ``max_in_flight`` threads. An
+    overall ``max_requests_per_second`` is split evenly across the request partitions, each
+    task pacing its own share.
     """
 
-    def __init__(self, max_in_flight: int = 8, timeout: float = 10.0, client_factory: Callable | None = None):
+    def __init__(
+        self,
+        max_in_flight: int = 8,
+        timeout: float = 10.0,
+        client_factory: Callable | None = None,
+        max_requests_per_second: float | None = None,
+    ):
         if max_in_flight < 1:
             raise ValueError("max_in_flight must be >= 1")
+        if max_requests_per_second is not None and max_requests_per_second <= 0:
+            raise ValueError("max_requests_per_second must be > 0")
         self.max_in_flight = max_in_flight
         self.timeout = timeout
         self.client_factory = client_factory
+        self.max_requests_per_second = max_requests_per_second
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         max_in_flight, timeout, factory = self.max_in_flight, self.timeout, self.client_factory
+        interval = 0.0
+        if self.max_requests_per_second:
+            interval = requests.rdd.getNumPartitions() / self.max_requests_per_second
 
         def run(batches):
+            import threading
+            import time
+
             import pandas as pd
 
             client = factory() if factory is not None else UrllibClient(timeout)
+            lock = threading.Lock()
+            next_slot = [time.monotonic()]
+
+            def paced_get(url):
+                if interval:
+                    with lock:
+                        wait = next_slot[0] - time.monotonic()
+                        next_slot[0] = max(next_slot[0], time.monotonic()) + interval
+                    if wait > 0:
+                        time.sleep(wait)
+                return client.get(url)
+
             with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
                 for pdf in batches:
-                    answers = list(pool.map(client.get, pdf["url"].tolist()))
+                    answers = list(pool.map(paced_get, pdf["url"].tolist()))
                     yield pd.DataFrame(
                         {
                             "itunes_id": pdf["itunes_id"],

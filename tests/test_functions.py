@@ -78,6 +78,8 @@ def test_json_answers(spark):
     assert one(spark, is_json_object, "<html>503</html>") is False
     assert one(spark, is_json_object, "[1, 2]") is False
     assert one(spark, is_json_object, None) is False
+    assert one(spark, is_json_object, '{"a": 1} trailing') is False
+    assert one(spark, is_json_object, ' {"a": 1}\n\t ') is True
     assert one(spark, result_count, body) == 2
     assert one(spark, result_count, '{"results": []}') == 0
     assert one(spark, result_count, '{"resultCount": 1}') == 0

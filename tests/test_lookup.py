@@ -84,3 +84,17 @@ def test_no_keys_all_ok(spark, scratch):
     lookup = MetadataLookup(scratch, ReplayTransport(responses), "https://svc.invalid/lookup")
     results = lookup.run(_keys(spark).where(F.lit(False)), fail_on_error=True)
     assert lookup_success_summary(results).first().all_ok is True
+
+
+def test_rate_limit_paces_requests(spark, scratch):
+    import os
+    import time
+
+    os.makedirs(scratch)
+    calls = os.path.join(scratch, "calls.txt")
+    transport = HttpTransport(max_in_flight=4, client_factory=FakeClientFactory(calls), max_requests_per_second=20)
+    keys = _keys(spark, *[str(1000 + i) for i in range(20)]).repartition(2)
+    requests = keys.select("itunes_id", F.lit(1).alias("attempt"), F.concat(F.lit("u?id="), "itunes_id").alias("url"))
+    start = time.monotonic()
+    assert transport.fetch(requests).count() == 20
+    assert time.monotonic() - start >= 0.8

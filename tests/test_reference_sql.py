@@ -7,7 +7,7 @@ from tests.compare import diff, duck_run
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     df = getattr(queries, name)(spark, folder)
