@@ -1,4 +1,4 @@
--- author_activity: reference SQL (DuckDB) over the source tables as views.
+-- author_activity: what the job returns, stated in plain SQL (DuckDB) over the source tables as views.
 WITH cleaned_reviews AS (
     SELECT replace(replace(replace(replace(replace(regexp_replace(podcast_id, '[^\x00-\x7F]', '', 'g'), chr(92), ''), chr(13), ''), chr(9), '. '), chr(10), '. '), ';', ',') AS podcast_id,
            replace(replace(replace(replace(replace(regexp_replace(title, '[^\x00-\x7F]', '', 'g'), chr(92), ''), chr(13), ''), chr(9), '. '), chr(10), '. '), ';', ',') AS title,

@@ -1,4 +1,4 @@
--- build_podcast_dimension: reference SQL (DuckDB) over the source tables as views.
+-- build_podcast_dimension: what the job returns, stated in plain SQL (DuckDB) over the source tables as views.
 WITH clean_podcasts AS (
     SELECT * FROM (
         SELECT replace(replace(replace(replace(replace(regexp_replace(podcast_id, '[^\x00-\x7F]', '', 'g'), chr(92), ''), chr(13), ''), chr(9), '. '), chr(10), '. '), ';', ',') AS podcast_id,

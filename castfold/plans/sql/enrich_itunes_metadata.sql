@@ -1,4 +1,4 @@
--- enrich_itunes_metadata: reference SQL (DuckDB) over the source tables as views.
+-- enrich_itunes_metadata: what the job returns, stated in plain SQL (DuckDB) over the source tables as views.
 WITH lookup_keys AS (
     SELECT DISTINCT itunes_id FROM podcasts WHERE itunes_id IS NOT NULL
 ),

@@ -66,7 +66,9 @@ def test_parse_timestamp(spark, text, expected):
 
 
 def test_parse_timestamp_extra_format(spark):
-    fn = lambda c: parse_timestamp_ntz(c, ["MM/dd/yyyy"])
+    def fn(c):
+        return parse_timestamp_ntz(c, ["MM/dd/yyyy"])
+
     assert one(spark, fn, "03/04/2021") == dt.datetime(2021, 3, 4)
     assert one(spark, fn, "13/45/2021") is None
 

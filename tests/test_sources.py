@@ -74,6 +74,7 @@ def test_json_documents_skip_empty_and_validate(spark, scratch):
 
 
 def test_sqlite_scan_ranges_gaps_and_bad_values(spark, scratch):
+    # A made-up table for this test.
     os.makedirs(scratch)
     db = os.path.join(scratch, "s.db")
     con = sqlite3.connect(db)

@@ -1,13 +1,13 @@
 """Streaming jobs over a whole table end with the same result as their batch versions."""
 
-from castfold.plans import queries, reference_sql
+from castfold.plans import queries, job_sql
 from tests.compare import diff, duck_run
 
 
 def test_stream_clean_equals_batch(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     df = queries.stream_clean_reviews(spark, folder)
-    rows, cols = duck_run(reference_sql("clean_reviews"), folder)
+    rows, cols = duck_run(job_sql("clean_reviews"), folder)
     assert diff(df.collect(), df.columns, rows, cols) is None
 
 
@@ -30,5 +30,5 @@ def test_stream_fact_equals_batch(spark, data_dir):
 def test_stream_lookup_equals_batch(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     df = queries.stream_metadata_lookup(spark, folder)
-    rows, cols = duck_run(reference_sql("enrich_itunes_metadata"), folder)
+    rows, cols = duck_run(job_sql("enrich_itunes_metadata"), folder)
     assert diff(df.collect(), df.columns, rows, cols) is None
