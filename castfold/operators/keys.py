@@ -59,8 +59,11 @@ def number_rows(
         sort = _sort_exprs(order)
         parted = df.repartitionByRange(n, *sort)
     else:
-        sort = _sort_exprs(cols)
-        parted = df.repartition(n, F.xxhash64(*[F.col(c) for c in cols]))
+        # Sorting on the row hash first keeps equal rows adjacent and the order fixed, while
+        # most comparisons stop at one long instead of long text columns.
+        row_hash = F.xxhash64(*[F.col(c) for c in cols])
+        sort = [row_hash.asc()] + _sort_exprs(cols)
+        parted = df.repartition(n, row_hash)
     tagged = parted.sortWithinPartitions(*sort).withColumn("_tag", F.monotonically_increasing_id())
     stored = materialize(tagged, "dense-key").withColumns(
         {

@@ -21,7 +21,7 @@ from castfold.operators.keys import number_rows
 from castfold.operators.lookup import HttpTransport, MetadataLookup
 from castfold.plans import cleaning, enrichment, star
 from castfold.sources.tables import StarSchemaStore
-from castfold.workspace import materialize
+from castfold.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def refresh_star_schema(
     missing = [s for s in SOURCES if s not in inputs]
     if missing:
         raise ValueError(f"missing inputs: {missing}")
-    raw = {s: spark.read.format(input_format).load(inputs[s]) for s in SOURCES}
+    raw = {s: spread(spark.read.format(input_format).load(inputs[s])) for s in SOURCES}
     store = StarSchemaStore(spark, f"{output}/tables")
     store.declare()
 
@@ -63,15 +63,17 @@ def refresh_star_schema(
     podcasts_stored = materialize(podcasts, "s_podcasts_kaggle")
     candidates = materialize(star.dimension_candidates(results, podcasts_stored), "d_podcasts_candidates")
     dim, quarantine = star.build_dimension(candidates, mode="quarantine")
+    # The fact reads the stored, numbered staging copy: the text rules run once per review.
+    s_reviews = number_rows(reviews, None, "review_id")
     tables = {
-        "s_reviews": number_rows(reviews, None, "review_id"),
+        "s_reviews": s_reviews,
         "s_podcasts_kaggle": podcasts_stored,
         "s_categories": materialize(categories, "s_categories"),
         "s_podcasts_itunes": number_rows(
             enrichment.hits(results).select(F.col("document").alias("metadata")), None, "metadata_staging_id"
         ),
         "d_podcasts": dim,
-        "f_reviews": number_rows(star.fact_rows(reviews, podcasts_stored), None, "review_id"),
+        "f_reviews": number_rows(star.fact_rows(s_reviews.drop("review_id"), podcasts_stored), None, "review_id"),
     }
     validated = {name: store.validate(name, df) for name, df in tables.items()}
     for name, df in validated.items():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castfold.operators.lookup import MetadataLookup
 from castfold.plans import cleaning, enrichment, star
-from castfold.workspace import scratch_path
+from castfold.workspace import scratch_path, spread
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,16 +20,6 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before per-row string work.
-
-    A large table arrives in many splits and is left alone; a few large row groups would
-    otherwise leave most cores idle during cleaning, so they are spread round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 class StarInputs:
     def __init__(self, spark: SparkSession, folder: str, base_url: str = enrichment.DEFAULT_BASE_URL):
         self.spark = spark
