@@ -363,3 +363,8 @@ def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "stream-lookup")
     lookup = MetadataLookup(f"{base}/store", enrichment.recorded_service(s.responses), s.base_url)
     return streaming.metadata_lookup_stream(streaming.podcast_stream(spark, folder, "podcasts.parquet"), lookup, f"{base}/checkpoint")
+
+
+def lookup_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency of the recorded service answers per status, to size lookup concurrency."""
+    return reports.lookup_latency_report(StarInputs(spark, folder).responses)

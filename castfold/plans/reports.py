@@ -243,3 +243,19 @@ def metadata_gaps(clean_podcasts: DataFrame, results: DataFrame, dim: DataFrame)
         .otherwise(F.lit("violation"))
     )
     return tagged.select("podcast_id", "itunes_id", reason.alias("reason"))
+
+
+def lookup_latency_report(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Request latency of the metadata service per HTTP status (NULL: no response).
+
+    Percentiles are approximate (rank error about ``1/accuracy``), merged from per-task
+    sketches, so a status holding most requests is never gathered into one task.
+    """
+    q = F.percentile_approx("elapsed_ms", [0.5, 0.95], accuracy)
+    return responses.groupBy("status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count("elapsed_ms").cast("bigint").alias("timed"),
+        F.avg("elapsed_ms").alias("avg_ms"),
+        q.alias("_q"),
+        F.max("elapsed_ms").alias("max_ms"),
+    ).select("status", "requests", "timed", "avg_ms", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
