@@ -57,7 +57,9 @@ def refresh_star_schema(
     lookup = MetadataLookup(f"{output}/lookup", transport or HttpTransport(), base_url)
     results = lookup.run(enrichment.lookup_keys(cleaning.with_declared_types(raw["podcasts"], schemas.RAW_PODCASTS)),
                          fail_on_error=fail_on_lookup_error)
-    all_ok = lookup_success_summary(results).first()["all_ok"]
+    summary = lookup_success_summary(results)
+    summary.write.mode("overwrite").parquet(f"{output}/lookup_summary")
+    all_ok = spark.read.parquet(f"{output}/lookup_summary").first()["all_ok"]
     log.info("metadata lookup: all keys succeeded = %s", all_ok)
 
     podcasts_stored = materialize(podcasts, "s_podcasts_kaggle")

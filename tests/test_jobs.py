@@ -92,3 +92,17 @@ def test_append_continues_numbers_and_refresh_restarts(spark):
     assert sorted(x.review_id for x in out.collect()) == [1, 2, 3, 4]
     again = refresh_reviews(store, r)
     assert sorted(x.review_id for x in again.collect()) == [1, 2, 3, 4]
+
+
+def test_append_rejects_a_repeated_stored_key(spark):
+    store = StarSchemaStore(spark, scratch_path(spark, "append-keys"))
+    cols = "review_id long, podcast_id string, title string, content string, rating double, author_id string, created_at timestamp_ntz"
+    first = spark.createDataFrame([(1, "p", "t", "c", 1.0, "a", None), (2, "p", "t", "c", 1.0, "a", None)], cols)
+    store.append("s_reviews", first)
+    with pytest.raises(ConstraintViolation):
+        store.append("s_reviews", spark.createDataFrame([(2, "q", "t", "c", 1.0, "a", None)], cols))
+    with pytest.raises(ConstraintViolation):
+        store.append("s_reviews", spark.createDataFrame([(3, "q", "t", "c", 1.0, "a", None), (3, "r", "t", "c", 1.0, "a", None)], cols))
+    assert store.append("s_reviews", spark.createDataFrame([(3, None, "t", "c", 1.0, "a", None)], cols).fillna("q", ["podcast_id"])).count() == 3
+    with pytest.raises(ConstraintViolation):
+        store.append("s_reviews", spark.createDataFrame([(9, None, "t", "c", 1.0, "a", None)], cols))
