@@ -127,7 +127,8 @@ class HttpTransport:
 class ReplayTransport:
     """Answers from recorded responses with columns key, attempt, status, body.
 
-    No recorded row for (key, attempt) means no response. Should a (key, attempt) pair be
+    No recorded row for (key, attempt), or one without a status, means no response (and no
+    body). Should a (key, attempt) pair be
     recorded twice, the row with the smallest ``order_by`` value answers.
     """
 
@@ -141,7 +142,14 @@ class ReplayTransport:
         )
         return requests.select("itunes_id", "attempt", "url").join(
             recorded, ["itunes_id", "attempt"], "left"
-        ).select("itunes_id", "attempt", "url", F.col("_r.status").alias("status"), F.col("_r.body").alias("body"))
+        ).select(
+            "itunes_id",
+            "attempt",
+            "url",
+            F.col("_r.status").alias("status"),
+            # A recorded row without a status is a request that got no response.
+            F.when(F.col("_r.status").isNotNull(), F.col("_r.body")).alias("body"),
+        )
 
 
 def attempt_failed(status: str = "status", body: str = "body"):

@@ -15,7 +15,7 @@ lookup_keys AS (
     SELECT DISTINCT itunes_id FROM podcasts WHERE itunes_id IS NOT NULL
 ),
 answers AS (
-    SELECT itunes_id, attempt, status, body,
+    SELECT itunes_id, attempt, status, CASE WHEN status IS NOT NULL THEN body END AS body,
            status IS NULL
            OR NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS failed
     FROM lookup_responses

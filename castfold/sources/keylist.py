@@ -14,6 +14,6 @@ def read_key_list(spark: SparkSession, path: str, key: str = "itunes_id") -> Dat
     """Read the key list back as text: leading zeros survive, nothing becomes a number.
 
     Each line is one key, so the list is read in parallel and never passes through one
-    machine. Empty lines are not keys.
+    machine.
     """
-    return spark.read.text(path).withColumnRenamed("value", key).where(f"{key} != ''")
+    return spark.read.text(path).withColumnRenamed("value", key)
