@@ -2,13 +2,16 @@
 
 No join forces a broadcast: the planner broadcasts a side only when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold`` (statically, or at runtime with adaptive
-execution), and otherwise sort-merges, splitting skewed partitions of a hot key.
+execution), and otherwise sort-merges. Joins of the review table split hot keys explicitly
+(``castfold.operators.skew``), so a heavily reviewed podcast never lands in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from castfold.operators.skew import split_hot_join
+
 
 def join_on_json_key(documents: DataFrame, podcasts: DataFrame, key: str = "itunes_id") -> DataFrame:
     """Left join that keeps every document; podcast columns are NULL without a match.
@@ -22,9 +25,10 @@ def join_resolve_key(reviews: DataFrame, keys: DataFrame, on: str = "podcast_id"
     """Give each review its podcast's ``key``.
 
     Inner join on ``on``: reviews of unknown podcasts vanish and a podcast listed twice
-    repeats its reviews. Podcast rows without ``key`` never match.
+    repeats its reviews. Podcast rows without ``key`` never match. A podcast holding a large
+    share of the reviews is spread over many tasks (``split_hot_join``).
     """
-    return reviews.join(keys.select(on, key).where(keys[key].isNotNull()), on, "inner")
+    return split_hot_join(reviews, keys.select(on, key).where(keys[key].isNotNull()), on, "inner")
 
 
 def join_fact_dimension(fact: DataFrame, dim: DataFrame, key: str = "itunes_id") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from castfold.functions.documents import is_json_object, result_count
 from castfold.functions.text import clean_text
+from castfold.operators.skew import split_hot_join
 from castfold.plans.cleaning import clean_columns
 
 
@@ -65,7 +66,7 @@ def rating_by_category(reviews: DataFrame, podcasts: DataFrame, categories: Data
     """
     pairs = categories.select("podcast_id", "category").distinct()
     keyed = podcasts.select("podcast_id").where(F.col("itunes_id").isNotNull()).join(pairs, "podcast_id", "inner")
-    joined = reviews.select("podcast_id", "rating").join(keyed, "podcast_id", "inner")
+    joined = split_hot_join(reviews.select("podcast_id", "rating"), keyed, "podcast_id", "inner")
     return joined.groupBy("category").agg(
         F.count_distinct("podcast_id").cast("bigint").alias("podcasts"),
         F.count(F.lit(1)).cast("bigint").alias("reviews"),

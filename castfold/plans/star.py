@@ -22,6 +22,7 @@ from castfold.functions.timestamps import parse_timestamp_ntz
 from castfold.operators.integrity import ConstraintViolation
 from castfold.operators.joins import join_on_json_key, join_resolve_key
 from castfold.operators.keys import number_rows
+from castfold.operators.skew import split_hot_join
 
 DIM_COLUMNS = [
     "itunes_id", "podcast_id", "slug", "title", "artist_name", "price", "genres", "primary_genre",
@@ -142,7 +143,7 @@ def facts_with_dimension(
     """
     keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
     described = keyed.join(dim.select("itunes_id", *attributes), "itunes_id", how)
-    return reviews.select(*review_columns).join(described, "podcast_id", "inner")
+    return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner")
 
 
 def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0) -> DataFrame:

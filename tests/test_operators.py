@@ -63,3 +63,19 @@ def test_limit_keys(spark):
     assert [r.itunes_id for r in limit_keys(keys, 2).collect()] == ["00123", "1000"]
     with pytest.raises(ValueError):
         limit_keys(keys, -1)
+
+
+def test_split_hot_join_matches_plain_join(spark):
+    from castfold.operators.skew import split_hot_join
+
+    # Made-up rows: key "hot" holds most of the large side; "p1" is listed twice on the small side.
+    large = spark.range(3000).select(
+        F.when(F.col("id") % 4 != 0, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 7).cast("string"))).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("hot", 1), ("p1", 2), ("p1", 2), ("p3", 3)], "k string, attr int")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, large.join(small, "k", how).collect()), key=str)
+        split = split_hot_join(large, small, "k", how, num_partitions=8, min_rows=10)
+        assert sorted(map(tuple, split.collect()), key=str) == plain
+        assert "_salt" not in split.columns
