@@ -209,8 +209,8 @@ def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    joined = StarInputs(spark, folder).facts_with("advisory_rating")
-    return joined.groupBy("advisory_rating").agg(F.avg("rating").alias("average_rating"))
+    totals = StarInputs(spark, folder).totals_with("advisory_rating")
+    return reports.rating_by_attribute(totals, "advisory_rating").select("advisory_rating", "average_rating")
 
 
 def review_metadata_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,27 +220,27 @@ def review_metadata_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_explicitness(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("explicitness"), "explicitness")
+    return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("explicitness"), "explicitness")
 
 
 def rating_by_primary_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("primary_genre"), "primary_genre")
+    return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("primary_genre"), "primary_genre")
 
 
 def rating_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_attribute(StarInputs(spark, folder).facts_with("country"), "country")
+    return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("country"), "country")
 
 
 def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_genre(StarInputs(spark, folder).facts_with("genres"))
+    return reports.rating_by_genre(StarInputs(spark, folder).totals_with("genres"))
 
 
 def rating_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_release_year(StarInputs(spark, folder).facts_with("release_date"))
+    return reports.rating_by_release_year(StarInputs(spark, folder).totals_with("release_date"))
 
 
 def rating_by_track_count_band(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_by_track_count_band(StarInputs(spark, folder).facts_with("track_count"))
+    return reports.rating_by_track_count_band(StarInputs(spark, folder).totals_with("track_count"))
 
 
 def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +249,8 @@ def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_distribution_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_distribution(StarInputs(spark, folder).facts_with("advisory_rating"), "advisory_rating")
+    totals = StarInputs(spark, folder).totals_with("advisory_rating", by=("rating",))
+    return reports.rating_distribution(totals, "advisory_rating")
 
 
 def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +258,8 @@ def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def podcast_review_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.podcast_review_summary(StarInputs(spark, folder).fact)
+    s = StarInputs(spark, folder)
+    return reports.podcast_review_summary(s.clean_reviews, s.clean_podcasts)
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,14 +267,15 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_rated_podcasts(spark: SparkSession, folder: str, min_reviews: int = 20, top: int = 10) -> DataFrame:
-    return reports.top_rated_podcasts(reports.podcast_review_summary(StarInputs(spark, folder).fact), min_reviews, top)
+    s = StarInputs(spark, folder)
+    return reports.top_rated_podcasts(reports.podcast_review_summary(s.clean_reviews, s.clean_podcasts), min_reviews, top)
 
 
 def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
-    described = s.dim.select("itunes_id", F.lit(True).alias("described"))
-    left = star.facts_with_dimension(s.clean_reviews, s.clean_podcasts, described, ["described"], "left", ("podcast_id",))
-    return reports.metadata_coverage(left)
+    described = s.dim.select("itunes_id").distinct().withColumn("described", F.lit(True))
+    totals = star.review_totals(s.clean_reviews, s.clean_podcasts).join(described, "itunes_id", "left")
+    return reports.metadata_coverage(totals)
 
 
 def metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,10 +284,19 @@ def metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per podcast, capped by the group's fact rows."""
-    fact = StarInputs(spark, folder).fact
-    return fact.groupBy("podcast_id", "itunes_id").agg(
-        F.least(F.approx_count_distinct("author_id", rsd), F.count(F.lit(1))).cast("bigint").alias("authors_estimate")
+    """HyperLogLog++ estimate per podcast, capped by the group's fact rows.
+
+    Sketches are built per podcast from the reviews (partial sketches merged map-side), then
+    attached to the podcast rows; a podcast listed twice keeps its estimate and doubles its
+    fact rows.
+    """
+    s = StarInputs(spark, folder)
+    per_podcast = s.clean_reviews.groupBy("podcast_id").agg(
+        F.approx_count_distinct("author_id", rsd).alias("_estimate"), F.count(F.lit(1)).alias("_n")
+    )
+    keyed = s.clean_podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
+    return per_podcast.join(keyed, "podcast_id", "inner").groupBy("podcast_id", "itunes_id").agg(
+        F.least(F.max("_estimate"), F.sum("_n")).cast("bigint").alias("authors_estimate")
     )
 
 

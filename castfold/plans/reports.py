@@ -22,23 +22,31 @@ def _mean_and_count(df: DataFrame, *group: str | F.Column) -> DataFrame:
     )
 
 
+def weighted_mean_and_count(totals: DataFrame, *group: str | F.Column) -> DataFrame:
+    """``reviews`` and ``average_rating`` from per-podcast totals (``_n`` rows, ``_s`` sum)."""
+    return totals.groupBy(*group).agg(
+        F.sum("_n").cast("bigint").alias("reviews"), (F.sum("_s") / F.sum("_n")).alias("average_rating")
+    )
+
+
 def joined_facts(fact: DataFrame, dim: DataFrame, *attributes: str) -> DataFrame:
     """Facts with dimension attributes; facts without a dimension row are left out."""
     return fact.join(dim.select("itunes_id", *attributes), "itunes_id", "inner")
 
 
-def rating_by_attribute(joined: DataFrame, attribute: str) -> DataFrame:
-    """``attribute, reviews, average_rating`` over facts already joined to the dimension."""
-    return _mean_and_count(joined, attribute)
+def rating_by_attribute(totals: DataFrame, attribute: str) -> DataFrame:
+    """``attribute, reviews, average_rating`` from per-podcast totals joined to the dimension."""
+    return weighted_mean_and_count(totals, attribute)
 
 
-def rating_by_genre(joined: DataFrame) -> DataFrame:
-    """Each fact counts once per distinct genre of its podcast (joined rows carry ``genres``)."""
-    return _mean_and_count(joined.select("rating", F.explode(F.array_distinct("genres")).alias("genre")), "genre")
+def rating_by_genre(totals: DataFrame) -> DataFrame:
+    """Each fact counts once per distinct genre of its podcast (totals carry ``genres``)."""
+    exploded = totals.select("_n", "_s", F.explode(F.array_distinct("genres")).alias("genre"))
+    return weighted_mean_and_count(exploded, "genre")
 
 
-def rating_by_release_year(joined: DataFrame) -> DataFrame:
-    return _mean_and_count(joined, F.year("release_date").cast("int").alias("release_year"))
+def rating_by_release_year(totals: DataFrame) -> DataFrame:
+    return weighted_mean_and_count(totals, F.year("release_date").cast("int").alias("release_year"))
 
 
 def track_count_band(col: F.Column) -> F.Column:
@@ -51,26 +59,27 @@ def track_count_band(col: F.Column) -> F.Column:
     ).cast("int")
 
 
-def rating_by_track_count_band(joined: DataFrame) -> DataFrame:
-    return joined.groupBy(track_count_band(F.col("track_count")).alias("band_start")).agg(
+def rating_by_track_count_band(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(track_count_band(F.col("track_count")).alias("band_start")).agg(
         F.count_distinct("itunes_id").cast("bigint").alias("podcasts"),
-        F.count(F.lit(1)).cast("bigint").alias("reviews"),
-        F.avg("rating").alias("average_rating"),
+        F.sum("_n").cast("bigint").alias("reviews"),
+        (F.sum("_s") / F.sum("_n")).alias("average_rating"),
     )
 
 
 def rating_by_category(reviews: DataFrame, podcasts: DataFrame, categories: DataFrame) -> DataFrame:
     """Facts joined to distinct (podcast, category) pairs, so repeated rows never double.
 
-    The podcasts meet their categories first; the review table is joined once.
+    Reviews are reduced to per-podcast totals first; only small tables are joined.
     """
+    from castfold.plans.star import review_totals
+
     pairs = categories.select("podcast_id", "category").distinct()
-    keyed = podcasts.select("podcast_id").where(F.col("itunes_id").isNotNull()).join(pairs, "podcast_id", "inner")
-    joined = split_hot_join(reviews.select("podcast_id", "rating"), keyed, "podcast_id", "inner")
-    return joined.groupBy("category").agg(
+    totals = review_totals(reviews, podcasts).join(pairs, "podcast_id", "inner")
+    return totals.groupBy("category").agg(
         F.count_distinct("podcast_id").cast("bigint").alias("podcasts"),
-        F.count(F.lit(1)).cast("bigint").alias("reviews"),
-        F.avg("rating").alias("average_rating"),
+        F.sum("_n").cast("bigint").alias("reviews"),
+        (F.sum("_s") / F.sum("_n")).alias("average_rating"),
     )
 
 
@@ -91,13 +100,27 @@ def monthly_review_volume(fact: DataFrame) -> DataFrame:
     )
 
 
-def podcast_review_summary(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("podcast_id", "itunes_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reviews"),
-        F.count_distinct("author_id").cast("bigint").alias("authors"),
-        F.avg("rating").alias("average_rating"),
-        F.min("created_at").alias("first_review_at"),
-        F.max("created_at").alias("last_review_at"),
+def podcast_review_summary(reviews: DataFrame, podcasts: DataFrame) -> DataFrame:
+    """Per (podcast, itunes_id) of the fact table, from per-podcast aggregates of the reviews.
+
+    The reviews are aggregated per podcast before any join (distinct authors as a two-level
+    aggregate on (podcast, author)); a podcast listed k times has k times the fact rows, the
+    same authors, average and period.
+    """
+    per_podcast = reviews.groupBy("podcast_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_distinct("author_id").alias("_authors"),
+        F.sum("rating").alias("_s"),
+        F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"),
+    )
+    keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
+    return per_podcast.join(keyed, "podcast_id", "inner").groupBy("podcast_id", "itunes_id").agg(
+        F.sum("_n").cast("bigint").alias("reviews"),
+        F.max("_authors").cast("bigint").alias("authors"),
+        (F.sum("_s") / F.sum("_n")).alias("average_rating"),
+        F.min("_first").alias("first_review_at"),
+        F.max("_last").alias("last_review_at"),
     )
 
 
@@ -125,13 +148,14 @@ def top_rated_podcasts(summary: DataFrame, min_reviews: int = 20, top: int = 10)
     )
 
 
-def metadata_coverage(left_joined: DataFrame) -> DataFrame:
-    """Coverage from facts left-joined to a ``described`` flag of the dimension keys."""
-    return left_joined.agg(
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.count_if(F.col("described").isNotNull()).cast("bigint").alias("described_rows"),
+def metadata_coverage(totals: DataFrame) -> DataFrame:
+    """Coverage from per-podcast totals left-joined to a ``described`` flag of the dimension."""
+    described = F.col("described").isNotNull()
+    return totals.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(described, F.col("_n")).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("described_rows"),
         F.count_distinct("itunes_id").cast("bigint").alias("podcasts"),
-        F.count_distinct(F.when(F.col("described").isNotNull(), F.col("itunes_id"))).cast("bigint").alias("described_podcasts"),
+        F.count_distinct(F.when(described, F.col("itunes_id"))).cast("bigint").alias("described_podcasts"),
     ).withColumn(
         "row_share", F.when(F.col("fact_rows") > 0, F.col("described_rows") / F.col("fact_rows"))
     )
@@ -161,10 +185,11 @@ def cleaning_loss(raw: DataFrame, table: str, timestamp_columns: tuple[str, ...]
 
 
 def orphan_reviews(clean_reviews: DataFrame, clean_podcasts: DataFrame, raw_podcasts: DataFrame) -> DataFrame:
-    orphans = clean_reviews.select("podcast_id").join(clean_podcasts.select("podcast_id").distinct(), "podcast_id", "left_anti")
-    counted = orphans.groupBy("podcast_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    """Podcasts whose cleaned reviews match no cleaned podcast, counted before any join."""
+    counted = clean_reviews.groupBy("podcast_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    orphans = counted.join(clean_podcasts.select("podcast_id").distinct(), "podcast_id", "left_anti")
     raw_ids = raw_podcasts.select(clean_text(F.col("podcast_id")).alias("podcast_id")).distinct().withColumn("_raw", F.lit(True))
-    return counted.join(raw_ids, "podcast_id", "left").select(
+    return orphans.join(raw_ids, "podcast_id", "left").select(
         "podcast_id",
         F.when(F.col("_raw").isNotNull(), F.lit("dropped")).otherwise(F.lit("unknown")).alias("reason"),
         "reviews",
@@ -202,8 +227,9 @@ def shared_itunes_ids(raw_podcasts: DataFrame) -> DataFrame:
     return grouped.where(F.col("podcasts") >= 2)
 
 
-def rating_distribution(joined: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
-    counts = joined.groupBy(attribute, "rating").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+def rating_distribution(totals: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
+    """From per-(podcast, rating) totals joined to the dimension."""
+    counts = totals.groupBy(attribute, "rating").agg(F.sum("_n").cast("bigint").alias("reviews"))
     # The window runs over the aggregated (group, rating) rows, a handful per group.
     total = F.sum("reviews").over(Window.partitionBy(attribute))
     return counts.withColumn("share", F.col("reviews") / total)

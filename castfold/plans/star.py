@@ -146,6 +146,21 @@ def facts_with_dimension(
     return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner")
 
 
+def review_totals(reviews: DataFrame, podcasts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Review count ``_n`` and rating sum ``_s`` per fact-table podcast row (and ``by`` keys).
+
+    Eager aggregation: the review table is reduced map-side to one row per podcast per task
+    before anything is shuffled, and is never joined row by row. Joining the totals to the
+    podcast rows afterwards repeats them for a podcast listed twice, exactly as its facts
+    would be repeated, so sums over the result equal sums over the fact rows.
+    """
+    per_podcast = reviews.groupBy("podcast_id", *by).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
+    )
+    keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
+    return per_podcast.join(keyed, "podcast_id", "inner")
+
+
 def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0) -> DataFrame:
     """``f_reviews`` rows numbered ``offset+1..offset+N``, the same numbers on every run."""
     rows = fact_rows(reviews, podcasts)

@@ -88,6 +88,11 @@ class StarInputs:
             self.clean_reviews, self.clean_podcasts, self.dim, list(attributes), how, review_columns
         )
 
+    def totals_with(self, *attributes: str, by: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
+        """Per-podcast review totals (``_n``, ``_s``) with dimension attributes."""
+        totals = star.review_totals(self.clean_reviews, self.clean_podcasts, by)
+        return totals.join(self.dim.select("itunes_id", *attributes), "itunes_id", how)
+
     @cached_property
     def fact(self) -> DataFrame:
         return star.fact_rows(self.clean_reviews, self.clean_podcasts)
