@@ -21,14 +21,21 @@ def join_on_json_key(documents: DataFrame, podcasts: DataFrame, key: str = "itun
     return documents.join(podcasts, key, "left")
 
 
-def join_resolve_key(reviews: DataFrame, keys: DataFrame, on: str = "podcast_id", key: str = "itunes_id") -> DataFrame:
+def join_resolve_key(
+    reviews: DataFrame,
+    keys: DataFrame,
+    on: str = "podcast_id",
+    key: str = "itunes_id",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Give each review its podcast's ``key``.
 
     Inner join on ``on``: reviews of unknown podcasts vanish and a podcast listed twice
     repeats its reviews. Podcast rows without ``key`` never match. A podcast holding a large
-    share of the reviews is spread over many tasks (``split_hot_join``).
+    share of the reviews is spread over many tasks (``split_hot_join``); ``key_source`` is an
+    optional cheap source of the review keys to find such podcasts.
     """
-    return split_hot_join(reviews, keys.select(on, key).where(keys[key].isNotNull()), on, "inner")
+    return split_hot_join(reviews, keys.select(on, key).where(keys[key].isNotNull()), on, "inner", key_source=key_source)
 
 
 def join_fact_dimension(fact: DataFrame, dim: DataFrame, key: str = "itunes_id") -> DataFrame:

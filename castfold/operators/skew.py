@@ -5,7 +5,8 @@ relies on the join's partitioning; an aggregation grouped by the join key (say,
 does, and would then run the hot key in a single task. ``split_hot_join`` removes the
 dependency on the optimizer:
 
-1. count rows per key on the large side (a partial/final aggregate, combined map-side);
+1. count rows per key on the large side, or on a cheaper source of the same keys (a
+   partial/final aggregate, combined map-side);
 2. keys above one partition's fair share are hot; there are at most as many hot keys as
    partitions, so the list has a proven bound;
 3. rows of a hot key get a salt from a hash of their own columns (deterministic on retry) and
@@ -45,9 +46,14 @@ def split_hot_join(
     how: str = "inner",
     num_partitions: int | None = None,
     min_rows: int | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with hot keys of ``large`` spread over many tasks.
 
+    ``key_source`` is a cheaper DataFrame with the same key column to count keys on (for
+    example the one raw column behind a cleaned table). Which keys are salted only affects
+    balance, never the rows returned, so an approximate source is safe.
+
     ``how`` is ``inner`` or ``left`` (``large`` preserved). A key is hot above both one
     partition's fair share and ``min_rows`` (default: session setting
     ``spark.castfold.skew.minRows``, else 100000). Streaming inputs use the plain join, since
@@ -61,7 +67,8 @@ def split_hot_join(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if min_rows is None:
         min_rows = int(spark.conf.get(MIN_ROWS_CONF, "100000"))
-    hot = [k for k in hot_keys(large, on, n, min_rows) if k is not None]
+    counted = (key_source if key_source is not None else large).select(on)
+    hot = [k for k in hot_keys(counted, on, n, min_rows) if k is not None]
     if not hot:
         return large.join(small, on, how)
     is_hot = F.col(on).isin(hot)

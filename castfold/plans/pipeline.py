@@ -75,7 +75,11 @@ def refresh_star_schema(
             enrichment.hits(results).select(F.col("document").alias("metadata")), None, "metadata_staging_id"
         ),
         "d_podcasts": dim,
-        "f_reviews": number_rows(star.fact_rows(s_reviews.drop("review_id"), podcasts_stored), None, "review_id"),
+        "f_reviews": number_rows(
+            star.fact_rows(s_reviews.drop("review_id"), podcasts_stored, raw["reviews"].select("podcast_id")),
+            None,
+            "review_id",
+        ),
     }
     validated = {name: store.validate(name, df) for name, df in tables.items()}
     for name, df in validated.items():

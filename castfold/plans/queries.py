@@ -205,7 +205,7 @@ def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
 
     s = StarInputs(spark, folder)
     store = StarSchemaStore(spark, scratch_path(spark, "star"))
-    return store.replace("f_reviews", star.build_fact(s.clean_reviews, s.clean_podcasts))
+    return store.replace("f_reviews", star.build_fact(s.clean_reviews, s.clean_podcasts, key_source=s.raw_reviews.select("podcast_id")))
 
 
 def rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:

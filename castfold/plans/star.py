@@ -121,9 +121,13 @@ def build_dimension(candidates: DataFrame, mode: str = "strict") -> tuple[DataFr
     return passing(candidates), bad
 
 
-def fact_rows(reviews: DataFrame, podcasts: DataFrame) -> DataFrame:
-    """Cleaned reviews given their podcast's ``itunes_id`` (no surrogate number yet)."""
-    return join_resolve_key(reviews, podcasts, "podcast_id", "itunes_id").select(*FACT_COLUMNS)
+def fact_rows(reviews: DataFrame, podcasts: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    """Cleaned reviews given their podcast's ``itunes_id`` (no surrogate number yet).
+
+    ``key_source`` optionally gives the raw ``podcast_id`` column, a cheap place to count
+    reviews per podcast when looking for heavily reviewed ones.
+    """
+    return join_resolve_key(reviews, podcasts, "podcast_id", "itunes_id", key_source).select(*FACT_COLUMNS)
 
 
 def facts_with_dimension(
@@ -133,6 +137,7 @@ def facts_with_dimension(
     attributes: list[str],
     how: str = "inner",
     review_columns: tuple[str, ...] = ("podcast_id", "rating"),
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows carrying dimension attributes, with one join over the review table.
 
@@ -143,7 +148,7 @@ def facts_with_dimension(
     """
     keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
     described = keyed.join(dim.select("itunes_id", *attributes), "itunes_id", how)
-    return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner")
+    return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner", key_source=key_source)
 
 
 def review_totals(reviews: DataFrame, podcasts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -161,9 +166,9 @@ def review_totals(reviews: DataFrame, podcasts: DataFrame, by: tuple[str, ...] =
     return per_podcast.join(keyed, "podcast_id", "inner")
 
 
-def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0) -> DataFrame:
+def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0, key_source: DataFrame | None = None) -> DataFrame:
     """``f_reviews`` rows numbered ``offset+1..offset+N``, the same numbers on every run."""
-    rows = fact_rows(reviews, podcasts)
+    rows = fact_rows(reviews, podcasts, key_source)
     return number_rows(rows, None, "review_id", offset=offset)
 
 

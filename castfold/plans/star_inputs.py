@@ -85,7 +85,8 @@ class StarInputs:
     def facts_with(self, *attributes: str, how: str = "inner", review_columns=("podcast_id", "rating")) -> DataFrame:
         """Fact rows with dimension attributes, joined once over the reviews."""
         return star.facts_with_dimension(
-            self.clean_reviews, self.clean_podcasts, self.dim, list(attributes), how, review_columns
+            self.clean_reviews, self.clean_podcasts, self.dim, list(attributes), how, review_columns,
+            key_source=self.raw_reviews.select("podcast_id"),
         )
 
     def totals_with(self, *attributes: str, by: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
@@ -95,4 +96,4 @@ class StarInputs:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_rows(self.clean_reviews, self.clean_podcasts)
+        return star.fact_rows(self.clean_reviews, self.clean_podcasts, self.raw_reviews.select("podcast_id"))
