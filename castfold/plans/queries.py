@@ -209,8 +209,8 @@ def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
-    totals = StarInputs(spark, folder).totals_with("advisory_rating")
-    return reports.rating_by_attribute(totals, "advisory_rating").select("advisory_rating", "average_rating")
+    s = StarInputs(spark, folder)
+    return star.rating_by(s.clean_reviews, s.clean_podcasts, s.dim, "advisory_rating")
 
 
 def review_metadata_wide(spark: SparkSession, folder: str) -> DataFrame:

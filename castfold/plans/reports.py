@@ -16,12 +16,6 @@ from castfold.operators.skew import split_hot_join
 from castfold.plans.cleaning import clean_columns
 
 
-def _mean_and_count(df: DataFrame, *group: str | F.Column) -> DataFrame:
-    return df.groupBy(*group).agg(
-        F.count(F.lit(1)).cast("bigint").alias("reviews"), F.avg("rating").alias("average_rating")
-    )
-
-
 def weighted_mean_and_count(totals: DataFrame, *group: str | F.Column) -> DataFrame:
     """``reviews`` and ``average_rating`` from per-podcast totals (``_n`` rows, ``_s`` sum)."""
     return totals.groupBy(*group).agg(
@@ -29,11 +23,6 @@ def weighted_mean_and_count(totals: DataFrame, *group: str | F.Column) -> DataFr
     )
 
 
-def joined_facts(fact: DataFrame, dim: DataFrame, *attributes: str) -> DataFrame:
-    """Facts with dimension attributes; facts without a dimension row are left out."""
-    return fact.join(dim.select("itunes_id", *attributes), "itunes_id", "inner")
-
-
 def rating_by_attribute(totals: DataFrame, attribute: str) -> DataFrame:
     """``attribute, reviews, average_rating`` from per-podcast totals joined to the dimension."""
     return weighted_mean_and_count(totals, attribute)

@@ -172,11 +172,12 @@ def build_fact(reviews: DataFrame, podcasts: DataFrame, offset: int = 0, key_sou
     return number_rows(rows, None, "review_id", offset=offset)
 
 
-def rating_by(fact: DataFrame, dim: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
-    """Average rating of facts per dimension attribute; facts without metadata are left out.
+def rating_by(reviews: DataFrame, podcasts: DataFrame, dim: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
+    """Average fact rating per dimension attribute; facts without metadata are left out.
 
-    One inner join (equivalent to the left join plus ``IN`` filter) and a partial/final
-    average, so a hot podcast is combined map-side.
+    Equivalent to joining facts to the dimension (inner) and averaging per ``attribute``, one
+    vote per fact row, NULL as its own group. Computed from per-podcast totals, so the review
+    table is only aggregated, never joined row by row.
     """
-    joined = fact.select("itunes_id", "rating").join(dim.select("itunes_id", attribute), "itunes_id", "inner")
-    return joined.groupBy(attribute).agg(F.avg("rating").alias("average_rating"))
+    totals = review_totals(reviews, podcasts).join(dim.select("itunes_id", attribute), "itunes_id", "inner")
+    return totals.groupBy(attribute).agg((F.sum("_s") / F.sum("_n")).alias("average_rating"))

@@ -106,3 +106,13 @@ def test_append_rejects_a_repeated_stored_key(spark):
     assert store.append("s_reviews", spark.createDataFrame([(3, None, "t", "c", 1.0, "a", None)], cols).fillna("q", ["podcast_id"])).count() == 3
     with pytest.raises(ConstraintViolation):
         store.append("s_reviews", spark.createDataFrame([(9, None, "t", "c", 1.0, "a", None)], cols))
+
+
+def test_tables_register_in_the_catalog(spark):
+    store = StarSchemaStore(spark, scratch_path(spark, "catalog"))
+    store.register()
+    assert spark.sql("SELECT count(*) AS n FROM d_podcasts").first().n == 0
+    assert [f.name for f in spark.table("f_reviews").schema.fields][:3] == ["review_id", "itunes_id", "podcast_id"]
+    store.register()
+    for name in ("s_reviews", "s_categories", "s_podcasts_kaggle", "s_podcasts_itunes", "f_reviews", "d_podcasts"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
