@@ -84,6 +84,9 @@ class HttpTransport:
         self.max_requests_per_second = max_requests_per_second
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        from castfold.workspace import ship_package
+
+        ship_package(requests.sparkSession)
         max_in_flight, timeout, factory = self.max_in_flight, self.timeout, self.client_factory
         interval = 0.0
         if self.max_requests_per_second:

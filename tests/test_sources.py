@@ -2,6 +2,8 @@ import os
 import sqlite3
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from castfold.sources.delimited import export_delimited, load_delimited
@@ -91,3 +93,25 @@ def test_sqlite_scan_ranges_gaps_and_bad_values(spark, scratch):
         got = scan_database_table(spark, db, "my table", num_partitions=parts).collect()
         assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
     assert scan_database_table(spark, db, "empty").count() == 0
+
+
+CLEAN_CHARS = "".join(chr(c) for c in range(32, 127) if chr(c) not in ";\\")
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.one_of(st.none(), st.text(alphabet=CLEAN_CHARS, max_size=12)),
+                  st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=32))),
+        min_size=1,
+        max_size=8,
+    )
+)
+def test_delimited_roundtrip_is_identity_on_cleaned_text(spark, rows):
+    from castfold.workspace import scratch_path
+
+    df = spark.createDataFrame([(a, None if b is None else float(b)) for a, b in rows], SCHEMA)
+    path = scratch_path(spark, "roundtrip-property")
+    export_delimited(df, path)
+    back = load_delimited(spark, path, SCHEMA).collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, map(tuple, df.collect())))
