@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from castfold.functions.documents import is_json_object, result_count
 from castfold.functions.text import clean_text
-from castfold.operators.skew import split_hot_join
 from castfold.plans.cleaning import clean_columns
 
 
