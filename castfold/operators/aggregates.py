@@ -1,4 +1,4 @@
-"""Aggregations of the pipeline."""
+"""Aggregations of the star-schema job."""
 
 from __future__ import annotations
 

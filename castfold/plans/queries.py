@@ -323,7 +323,7 @@ def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # -- whole job and streams ----------------------------------------------------------------
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh into a fresh output folder, the service replayed from the audit table."""
-    from castfold.plans.pipeline import refresh_star_schema as run
+    from castfold.plans.refresh import refresh_star_schema as run
 
     s = StarInputs(spark, folder)
     inputs = {t: f"{folder.rstrip('/')}/{t}.parquet" for t in ("reviews", "podcasts", "categories")}

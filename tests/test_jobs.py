@@ -5,7 +5,7 @@ from castfold.operators.integrity import ConstraintViolation
 from castfold.operators.lookup import ReplayTransport
 from castfold.plans import enrichment, star
 from castfold.plans.cleaning import clean_podcasts, clean_reviews
-from castfold.plans.pipeline import refresh_star_schema
+from castfold.plans.refresh import refresh_star_schema
 from castfold.plans.staging import append_reviews, refresh_reviews
 from castfold.sources.tables import StarSchemaStore
 from castfold.workspace import scratch_path
