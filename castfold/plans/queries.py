@@ -46,33 +46,40 @@ def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_podcasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned podcasts, staged as delimited text and reloaded; keys stay exact text."""
     return _staged(StarInputs(spark, folder).clean_podcasts, schemas.RAW_PODCASTS, "staged-podcasts")
 
 
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned category links, staged as delimited text and reloaded."""
     return _staged(StarInputs(spark, folder).clean_categories, schemas.RAW_CATEGORIES, "staged-categories")
 
 
 def clean_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reviews with the text rules applied to every string column; nothing dropped."""
     return map_string_columns(StarInputs(spark, folder).raw_reviews, clean_text)
 
 
 def parse_review_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw review time with its parsed wall-clock timestamp (NULL if invalid)."""
     raw = StarInputs(spark, folder).raw_reviews.select("created_at").distinct()
     return raw.select("created_at", parse_timestamp_ntz("created_at").alias("parsed"))
 
 
 def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reviews without any missing value (NULL, or NaN rating)."""
     return drop_incomplete(StarInputs(spark, folder).raw_reviews)
 
 
 def number_rows_densely(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reviews numbered 1..N in a declared order, independent of partitioning."""
     raw = StarInputs(spark, folder).raw_reviews
     order = ["podcast_id", "created_at", "author_id", "title", "content", "rating"]
     return number_rows(raw, order, "row_id", offset=0)
 
 
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column and rows dropped per source table by cleaning."""
     s = StarInputs(spark, folder)
     return (
         reports.cleaning_loss(s.raw_reviews, "reviews", ("created_at",))
@@ -82,58 +89,71 @@ def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw review rows occurring more than once, with their number of copies."""
     return reports.repeated_rows(StarInputs(spark, folder).raw_reviews)
 
 
 def shared_itunes_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory keys carried by two or more podcasts, with those podcasts."""
     return reports.shared_itunes_ids(StarInputs(spark, folder).raw_podcasts)
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Podcasts whose cleaned reviews cannot enter the fact table, and why."""
     s = StarInputs(spark, folder)
     return reports.orphan_reviews(s.clean_reviews, s.clean_podcasts, s.raw_podcasts)
 
 
 # -- keys and lookup --------------------------------------------------------------------
 def extract_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lookup keys of the raw podcasts, handed over as a text key list."""
     s = StarInputs(spark, folder)
     return enrichment.staged_keys(s.keys, scratch_path(spark, "keys"))
 
 
 def key_list_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup key list written as one text column and read back unchanged."""
     return extract_lookup_keys(spark, folder)
 
 
 def limit_lookup_keys(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n smallest lookup keys in text order, for trial runs."""
     return limit_keys(StarInputs(spark, folder).keys, n)
 
 
 def lookup_request_urls(spark: SparkSession, folder: str, base_url: str = enrichment.DEFAULT_BASE_URL) -> DataFrame:
+    """One request URL per lookup key."""
     keys = StarInputs(spark, folder).keys
     return keys.select("itunes_id", build_lookup_url(base_url, "itunes_id").alias("url"))
 
 
 def enrich_itunes_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """One result per key from the stored metadata lookup: attempts, ok, document, error."""
     return StarInputs(spark, folder).results
 
 
 def http_lookup_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request the lookup made, with status, body and whether it failed."""
     return StarInputs(spark, folder).records.select("itunes_id", "attempt", "status", "body", "failed")
 
 
 def lookup_success_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys, hits, misses, errors and whether every lookup succeeded."""
     return success_summary(StarInputs(spark, folder).results)
 
 
 def lookup_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per (status, outcome), with the keys involved."""
     return reports.lookup_failure_report(StarInputs(spark, folder).records)
 
 
 def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, failures and hits per retry round of the lookup."""
     return round_report(StarInputs(spark, folder).records)
 
 
 def export_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lookup hit's document written once as newline-delimited JSON, read back."""
     s = StarInputs(spark, folder)
     path = scratch_path(spark, "documents")
     write_documents(enrichment.hits(s.results), path)
@@ -141,6 +161,7 @@ def export_json_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_lookup_result(spark: SparkSession, folder: str) -> DataFrame:
+    """First element and size of the results list of every JSON answer."""
     responses = StarInputs(spark, folder).responses
     return responses.where(is_json_object("body")).select(
         "request_id", "itunes_id", result_count("body").cast("int").alias("result_count"),
@@ -149,10 +170,12 @@ def first_lookup_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_document_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten metadata fields of each stored document as text."""
     return star.document_fields(StarInputs(spark, folder).results).drop("document")
 
 
 def strict_document_casts(spark: SparkSession, folder: str) -> DataFrame:
+    """Document values that a strict cast to the dimension's types would reject."""
     return star.cast_failures(star.document_fields(StarInputs(spark, folder).results))
 
 
@@ -168,15 +191,18 @@ def build_podcast_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate dimension rows breaking a constraint, with one flag per reason."""
     bad = star.violating(StarInputs(spark, folder).candidates)
     return bad.select("itunes_id", "podcast_id", *star.REASONS)
 
 
 def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension keys on two or more candidate rows, with their podcasts."""
     return reports.duplicate_key_report(StarInputs(spark, folder).candidates)
 
 
 def required_column_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts in the required columns of each table a refresh would write."""
     s = StarInputs(spark, folder)
     tables = {
         "s_reviews": s.clean_reviews,
@@ -209,69 +235,84 @@ def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    """Average fact rating per content advisory rating of podcasts with metadata."""
     s = StarInputs(spark, folder)
     return star.rating_by(s.clean_reviews, s.clean_podcasts, s.dim, "advisory_rating")
 
 
 def review_metadata_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact with its podcast's metadata attributes (NULL without metadata)."""
     s = StarInputs(spark, folder)
     cols = ("podcast_id", "rating", "author_id", "created_at")
     return reports.review_metadata_wide(s.facts_with(*reports.WIDE_ATTRIBUTES, how="left", review_columns=cols))
 
 
 def rating_by_explicitness(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and average rating per explicitness value."""
     return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("explicitness"), "explicitness")
 
 
 def rating_by_primary_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and average rating per primary genre."""
     return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("primary_genre"), "primary_genre")
 
 
 def rating_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and average rating per storefront country."""
     return reports.rating_by_attribute(StarInputs(spark, folder).totals_with("country"), "country")
 
 
 def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and average rating per genre of the podcast's genre list."""
     return reports.rating_by_genre(StarInputs(spark, folder).totals_with("genres"))
 
 
 def rating_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and average rating per release year of the podcast."""
     return reports.rating_by_release_year(StarInputs(spark, folder).totals_with("release_date"))
 
 
 def rating_by_track_count_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Podcasts, reviews and average rating per power-of-ten band of track count."""
     return reports.rating_by_track_count_band(StarInputs(spark, folder).totals_with("track_count"))
 
 
 def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Podcasts, reviews and average rating per staged podcast category."""
     s = StarInputs(spark, folder)
     return reports.rating_by_category(s.clean_reviews, s.clean_podcasts, s.clean_categories)
 
 
 def rating_distribution_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and share per star rating within each advisory rating."""
     totals = StarInputs(spark, folder).totals_with("advisory_rating", by=("rating",))
     return reports.rating_distribution(totals, "advisory_rating")
 
 
 def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, distinct reviewers and average rating per month of writing."""
     return reports.monthly_review_volume(StarInputs(spark, folder).fact)
 
 
 def podcast_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewed podcast: reviews, reviewers, average rating, first and last review."""
     s = StarInputs(spark, folder)
     return reports.podcast_review_summary(s.clean_reviews, s.clean_podcasts)
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: reviews, podcasts, average rating given and active period."""
     return reports.author_activity(StarInputs(spark, folder).fact)
 
 
 def top_rated_podcasts(spark: SparkSession, folder: str, min_reviews: int = 20, top: int = 10) -> DataFrame:
+    """The best-rated podcasts among those with enough reviews, ranked without ties."""
     s = StarInputs(spark, folder)
     return reports.top_rated_podcasts(reports.podcast_review_summary(s.clean_reviews, s.clean_podcasts), min_reviews, top)
 
 
 def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the fact table the dimension describes, by rows and podcasts."""
     s = StarInputs(spark, folder)
     described = s.dim.select("itunes_id").distinct().withColumn("described", F.lit(True))
     totals = star.review_totals(s.clean_reviews, s.clean_podcasts).join(described, "itunes_id", "left")
@@ -279,6 +320,7 @@ def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each cleaned podcast without a dimension row lacks one."""
     s = StarInputs(spark, folder)
     return reports.metadata_gaps(s.clean_podcasts, s.results, s.dim)
 
@@ -301,6 +343,7 @@ def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, rsd:
 
 
 def approx_rating_quantiles_by_advisory(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile rating per advisory rating."""
     s = StarInputs(spark, folder)
     joined = s.facts_with("advisory_rating")
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
@@ -317,6 +360,7 @@ def export_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned reviews written as delimited text and read back unchanged."""
     return _staged(StarInputs(spark, folder).clean_reviews, schemas.CLEAN_REVIEWS, "roundtrip-reviews")
 
 
@@ -336,6 +380,7 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews cleaned as a stream into a checkpointed sink."""
     from castfold import streaming
 
     sink, ckpt = _stream_dirs(spark, "stream-clean")
@@ -343,6 +388,7 @@ def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_review_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews appended to the fact table as a stream, continuing review numbers."""
     from castfold import streaming
 
     sink, ckpt = _stream_dirs(spark, "stream-fact")
@@ -351,6 +397,7 @@ def stream_review_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    """The advisory-rating average kept up to date as reviews stream in."""
     from castfold import streaming
 
     s = StarInputs(spark, folder)
@@ -361,6 +408,7 @@ def stream_rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per day of writing, emitted once a day closes after a lateness allowance."""
     from castfold import streaming
 
     sink, ckpt = _stream_dirs(spark, "stream-daily")
@@ -368,6 +416,7 @@ def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata looked up for each key the first time it arrives in the podcast stream."""
     from castfold import streaming
     from castfold.operators.lookup import MetadataLookup
 
