@@ -221,6 +221,9 @@ class MetadataLookup:
                     pending = keys.select(F.col(key).alias("itunes_id")).where(F.col("itunes_id").isNotNull()).distinct()
                     if done is not None:
                         pending = pending.join(done.select("itunes_id"), "itunes_id", "left_anti")
+                        if pending.isEmpty():
+                            # Every key already has a stored result: nothing to request or write.
+                            return self._checked(done, fail_on_error)
                 else:
                     prev = spark.read.parquet(self._round_path(run, rnd - 1))
                     pending = prev.where("failed").select("itunes_id")
@@ -244,7 +247,10 @@ class MetadataLookup:
             .write.mode("overwrite")
             .text(f"{self.store}/documents/run={run}")
         )
-        results = self.stored_results(spark)
+        return self._checked(self.stored_results(spark), fail_on_error)
+
+    @staticmethod
+    def _checked(results: DataFrame, fail_on_error: bool) -> DataFrame:
         if fail_on_error and not results.where("error IS NOT NULL").isEmpty():
             raise LookupFailed("metadata lookup: some keys failed every attempt; results are stored")
         return results

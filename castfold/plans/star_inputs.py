@@ -20,6 +20,9 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+_LOOKUP_STORES: dict[tuple[str, str, str], str] = {}
+
+
 class StarInputs:
     def __init__(self, spark: SparkSession, folder: str, base_url: str = enrichment.DEFAULT_BASE_URL):
         self.spark = spark
@@ -63,7 +66,13 @@ class StarInputs:
 
     @cached_property
     def lookup(self) -> MetadataLookup:
-        return MetadataLookup(scratch_path(self.spark, "lookup"), enrichment.recorded_service(self.responses), self.base_url)
+        """The lookup over this folder's keys, one stored copy per session, folder and service.
+
+        Jobs over the same sources read the stored answers instead of requesting again.
+        """
+        marker = (self.spark.sparkContext.applicationId, self.folder.rstrip("/"), self.base_url)
+        store = _LOOKUP_STORES.setdefault(marker, scratch_path(self.spark, "lookup"))
+        return MetadataLookup(store, enrichment.recorded_service(self.responses), self.base_url)
 
     @cached_property
     def results(self) -> DataFrame:

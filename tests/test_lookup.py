@@ -98,3 +98,18 @@ def test_rate_limit_paces_requests(spark, scratch):
     start = time.monotonic()
     assert transport.fetch(requests).count() == 20
     assert time.monotonic() - start >= 0.8
+
+
+def test_run_with_every_key_stored_writes_nothing(spark, scratch):
+    from castfold.sources import fs
+
+    responses = spark.createDataFrame(
+        [(1, "5", 1, 200, '{"results": [{"collectionId": 5}]}')],
+        "request_id long, itunes_id string, attempt int, status int, body string",
+    )
+    lookup = MetadataLookup(scratch, ReplayTransport(responses), "https://svc.invalid/lookup")
+    lookup.run(_keys(spark, "5"))
+    runs_before = fs.list_names(spark, f"{scratch}/results")
+    again = lookup.run(_keys(spark, "5", "5"))
+    assert [r.itunes_id for r in again.collect()] == ["5"]
+    assert fs.list_names(spark, f"{scratch}/results") == runs_before
