@@ -429,3 +429,9 @@ def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Latency of the recorded service answers per status, to size lookup concurrency."""
     return reports.lookup_latency_report(StarInputs(spark, folder).responses)
+
+
+def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many facts and reviewed podcasts the staged category table describes."""
+    s = StarInputs(spark, folder)
+    return reports.category_coverage(star.review_totals(s.clean_reviews, s.clean_podcasts), s.clean_categories)

@@ -274,3 +274,20 @@ def lookup_latency_report(responses: DataFrame, accuracy: int = 10000) -> DataFr
         q.alias("_q"),
         F.max("elapsed_ms").alias("max_ms"),
     ).select("status", "requests", "timed", "avg_ms", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
+
+
+def category_coverage(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """Share of fact rows and of podcasts that have at least one staged category.
+
+    ``totals`` are per-podcast review totals (``star.review_totals``); categories count when a
+    cleaned category row names the podcast, whatever its text.
+    """
+    tagged = categories.select("podcast_id").distinct().withColumn("_cat", F.lit(True))
+    joined = totals.join(tagged, "podcast_id", "left")
+    has = F.col("_cat").isNotNull()
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(has, F.col("_n")).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("categorized_rows"),
+        F.count_distinct("podcast_id").cast("bigint").alias("podcasts"),
+        F.count_distinct(F.when(has, F.col("podcast_id"))).cast("bigint").alias("categorized_podcasts"),
+    ).withColumn("row_share", F.when(F.col("fact_rows") > 0, F.col("categorized_rows") / F.col("fact_rows")))
