@@ -7,8 +7,9 @@ dependency on the optimizer:
 
 1. count rows per key on the large side, or on a cheaper source of the same keys (a
    partial/final aggregate, combined map-side);
-2. keys above one partition's fair share are hot; there are at most as many hot keys as
-   partitions, so the list has a proven bound;
+2. keys above one partition's fair share are hot, each with as many salt values as fair
+   shares it holds; there are at most as many hot keys as partitions and about twice as many
+   salt values in all, so the table of hot keys has a proven bound and is broadcast;
 3. rows of a hot key get a salt from a hash of their own columns (deterministic on retry) and
    the small side's rows for that key are repeated once per salt value; other keys keep
    salt 0 and are not repeated;
@@ -23,17 +24,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def hot_keys(large: DataFrame, on: str, num_partitions: int, min_rows: int = 100_000) -> list:
-    """Keys of ``large`` holding more rows than one partition's fair share (and ``min_rows``)."""
+def hot_keys(large: DataFrame, on: str, num_partitions: int, min_rows: int = 100_000) -> DataFrame:
+    """Keys holding more rows than one partition's fair share (and ``min_rows``), with the
+    number of salt values ``_buckets`` each needs: its rows divided by the fair share.
+
+    At most ``num_partitions`` keys can exceed the fair share, and the buckets sum to at most
+    about twice the partition count, so the result is small by construction.
+    """
     counts = large.groupBy(on).agg(F.count(F.lit(1)).alias("_rows")).cache()
     try:
         total = counts.agg(F.sum("_rows")).first()[0] or 0
         threshold = max(min_rows, total // max(num_partitions, 1))
-        return [r[0] for r in counts.where(F.col("_rows") > threshold).select(on).limit(num_partitions).collect()]
+        hot = counts.where(F.col("_rows") > threshold).where(F.col(on).isNotNull())
+        buckets = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(num_partitions)).cast("int")
+        rows = hot.select(on, buckets.alias("_buckets")).limit(num_partitions).collect()
     finally:
         counts.unpersist()
+    schema = large.select(on).schema.add("_buckets", T.IntegerType())
+    return large.sparkSession.createDataFrame(rows, schema)
 
 
 MIN_ROWS_CONF = "spark.castfold.skew.minRows"
@@ -50,14 +61,13 @@ def split_hot_join(
 ) -> DataFrame:
     """``large.join(small, on, how)`` with hot keys of ``large`` spread over many tasks.
 
-    ``key_source`` is a cheaper DataFrame with the same key column to count keys on (for
-    example the one raw column behind a cleaned table). Which keys are salted only affects
-    balance, never the rows returned, so an approximate source is safe.
-
     ``how`` is ``inner`` or ``left`` (``large`` preserved). A key is hot above both one
     partition's fair share and ``min_rows`` (default: session setting
-    ``spark.castfold.skew.minRows``, else 100000). Streaming inputs use the plain join, since
-    their keys cannot be counted ahead.
+    ``spark.castfold.skew.minRows``, else 100000). ``key_source`` is a cheaper DataFrame with
+    the same key column to count keys on (for example the one raw column behind a cleaned
+    table). Which keys are salted only affects balance, never the rows returned, so an
+    approximate source is safe. Streaming inputs use the plain join, since their keys cannot
+    be counted ahead.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -68,12 +78,14 @@ def split_hot_join(
     if min_rows is None:
         min_rows = int(spark.conf.get(MIN_ROWS_CONF, "100000"))
     counted = (key_source if key_source is not None else large).select(on)
-    hot = [k for k in hot_keys(counted, on, n, min_rows) if k is not None]
-    if not hot:
+    hot = hot_keys(counted, on, n, min_rows)
+    if hot.isEmpty():
         return large.join(small, on, how)
-    is_hot = F.col(on).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(n))).otherwise(F.lit(0))
-    salted_large = large.withColumn("_salt", salt.cast("int"))
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("_salt", F.explode(salts))
+    # The hot-key table has at most n rows, so broadcasting it is bounded.
+    hot = F.broadcast(hot)
+    bucket_of = F.coalesce(F.col("_buckets"), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), bucket_of).cast("int")
+    salted_large = large.join(hot, on, "left").withColumn("_salt", salt).drop("_buckets")
+    salts = F.explode(F.sequence(F.lit(0), bucket_of - 1))
+    salted_small = small.join(hot, on, "left").withColumn("_salt", salts).drop("_buckets")
     return salted_large.join(salted_small, [on, "_salt"], how).drop("_salt")
