@@ -148,8 +148,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     pairs = materialize(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    # A merge join at any size: the texts to compare are a fixed share of all texts.
     regions = materialize(
-        named.join(wanted, "id", "left_semi").mapInArrow(
+        named.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(
             _collect_regions, f"id {named.schema['id'].dataType.simpleString()}, regions array<int>"
         ).groupBy("id").agg(F.any_value("regions").alias("regions")),
         "regions",
