@@ -119,4 +119,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         F.col(id_col).alias("_bad_id"), F.col("same").alias("_bad_text")
     ).distinct()
     match = docs[id_col].eqNullSafe(F.col("_bad_id")) & (F.xxhash64(docs[text_col]) == F.col("_bad_text"))
-    return docs.join(bad, match, "left_anti")
+    return docs.join(bad.hint("merge"), match, "left_anti")

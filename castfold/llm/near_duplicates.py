@@ -177,7 +177,7 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     groups = materialize(near_duplicate_groups(docs, id_col, text_col), "groups")
     extra = groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct()
-    kept = docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    kept = docs.join(extra.hint("merge"), id_col, "left_anti").select(*docs.columns)
     repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
     if repeated.isEmpty():
         return kept

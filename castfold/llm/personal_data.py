@@ -117,7 +117,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with ``spans``, an array of ``(kind, start, end)`` by kind and start.
 
     A null or empty text has no spans. Offsets are characters, the end is exclusive. Spans of
-    different kinds may overlap. Rows keep all their columns; an existing ``spans`` is replaced.
+    different formats may overlap; a weak candidate that overlaps one is part of it and left out. Rows keep all their columns; an existing ``spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     has = {"email": text.contains("@"), "phone": text.contains("+"), "spelt_email": text.rlike(r"[\[(](?:at|AT)[\])]"), "name": F.lit(True)}
@@ -134,7 +134,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def accepted(x: Column) -> Column:
         total = F.lit(odds[""]) + weight("kind ", x["kind"]) + weight("digits ", x["digits"]) + weight("cue ", x["cue"]) + weight("listed ", x["gazetteer"])
-        return x["kind"].isin(*FORMATS) | (total > 0)
+        inside = F.exists("_found", lambda y: y["kind"].isin(*FORMATS) & (y["start"] < x["end"]) & (x["start"] < y["end"]))
+        return x["kind"].isin(*FORMATS) | ((total > 0) & ~inside)
 
     spans = F.transform(F.filter("_found", accepted), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return marked.withColumn("spans", spans).drop("_found")

@@ -62,7 +62,7 @@ def _held_out() -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> dict[int, float]:
     """A model of the labelled documents, without the quarter that is held out to measure it."""
     labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return train_toxicity(docs, labels)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ on and scored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,8 @@ def _train(rows: pd.DataFrame) -> pd.DataFrame:
     """One pass after another over the sample in a fixed order; returns the non-zero weights."""
     rows = rows.sort_values("turn", kind="stable")
     sets: list[np.ndarray] = []
+    if rows.empty:
+        return pd.DataFrame({"slot": [], "weight": []})
     for begin in range(0, len(rows), 500):
         part = pa.array(rows["text"].iloc[begin : begin + 500], pa.large_string())
         features, _ = _features(part)
@@ -64,54 +66,72 @@ def _train(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"slot": np.append(kept, -1), "weight": np.append(weight[kept], bias)})
 
 
-def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> dict[int, float]:
-    """Non-zero weights by feature slot; slot -1 is the bias. Rows without a text or label are left out.
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> dict[int, float]:
+    """Non-zero weights by feature slot; slot -1 is the bias.
 
-    The model has at most 2**20 weights, whatever the size of the table.
+    Labels are chosen by their ids before any text is read, so only the texts of the sample
+    move. Null texts and labels are left out; a repeated label counts once, as the highest. The
+    model has at most 2**20 weights, whatever the size of the tables. Without labels it is empty.
     """
     turn = F.xxhash64(F.col(id_col).cast("string"))
     sample = (
-        labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(turn.alias("turn"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-        .orderBy("turn", "text", "label")
-        .limit(TRAINING_ROWS)
+        labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+        .groupBy(id_col).agg(F.max(label_col).cast("double").alias("label"))
+        .withColumn("turn", turn).orderBy("turn", id_col).limit(TRAINING_ROWS)
     )
-    weights = sample.groupBy().applyInPandas(_train, "slot bigint, weight double").collect()
-    return {r["slot"]: r["weight"] for r in weights}
+    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(sample), id_col).select("turn", "text", "label")
+    return {r["slot"]: r["weight"] for r in rows.groupBy().applyInPandas(_train, "slot bigint, weight double").collect()}
+
+
+def _scorer(docs: DataFrame, weights: dict[int, float]) -> Callable[[pa.Array], np.ndarray]:
+    """A function that scores a batch of texts on an executor."""
+    slots = np.array(sorted(s for s in weights if s >= 0), np.int64)
+    model = docs.sparkSession.sparkContext.broadcast((slots, np.array([weights[s] for s in slots.tolist()]), weights.get(-1, -30.0)))
+
+    def score(texts: pa.Array) -> np.ndarray:
+        slots, values, bias = model.value
+        table = np.zeros(1 << BITS)
+        table[slots] = values
+        weighs = table != 0
+        scores = []
+        for begin in range(0, len(texts), 2000):
+            part = texts.slice(begin, 2000)
+            found = []
+            for seen, text in _features(part)[0]:
+                hit = weighs[seen]
+                found.append((text[hit] << BITS) | seen[hit].astype(np.int64))
+            keys = np.unique(np.concatenate(found))
+            total = np.bincount(keys >> BITS, table[keys & int(_SLOTS)], minlength=len(part)) + bias
+            scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return np.concatenate(scores) if scores else np.empty(0)
+
+    return score
 
 
 def score_toxicity(docs: DataFrame, weights: dict[int, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)`` for each row: the probability (0 to 1) that the text is toxic.
 
-    Null and wordless texts get the score of the bias alone, or 0 if there is no model.
+    Null and wordless texts get the score of the bias alone, or nearly 0 if there is no model.
     """
-    table = np.zeros(1 << BITS)
-    for slot, weight in weights.items():
-        if slot >= 0:
-            table[slot] = weight
-    used = np.flatnonzero(table)
-    model = docs.sparkSession.sparkContext.broadcast((used, table[used], weights.get(-1, -30.0)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, values, bias = model.value
-        table = np.zeros(1 << BITS)
-        table[used] = values
-        weighs = table != 0
+    score = _scorer(docs, weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
-                found = []
-                for slots, text in _features(part.column("text"))[0]:
-                    hit = weighs[slots]
-                    found.append((text[hit] << BITS) | slots[hit].astype(np.int64))
-                keys = np.unique(np.concatenate(found))
-                total = np.bincount(keys >> BITS, table[keys & int(_SLOTS)], minlength=len(part)) + bias
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score(batch.column("text")))], ["id", "score"])
 
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return named.mapInArrow(score, f"id {named.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return named.mapInArrow(run, f"id {named.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
 
 
-def drop_toxic(docs: DataFrame, weights: dict[int, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that score at least ``REJECT_FROM``; the rest stays unchanged."""
-    bad = score_toxicity(docs, weights, id_col, text_col).where(F.col("score") >= REJECT_FROM).select(id_col).distinct()
-    return docs.join(bad, id_col, "left_anti").select(*docs.columns)
+def drop_toxic(docs: DataFrame, weights: dict[int, float], text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores at least ``REJECT_FROM``; the rest stays unchanged."""
+    score = _scorer(docs, weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch.column(text_col)) < REJECT_FROM))
+
+    return docs.mapInArrow(run, docs.schema)
