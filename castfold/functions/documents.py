@@ -44,13 +44,14 @@ def _c(col: Column | str) -> Column:
 def is_json_object(body: Column | str) -> Column:
     """True when the body, ignoring surrounding JSON white space, parses as a JSON object.
 
-    ``json_object_keys`` is NULL for invalid JSON, truncated JSON and non-object values, and
-    unlike a variant parse it accepts repeated keys. The result is never NULL.
+    The body is read as the only element of a list, so text after the object makes the list
+    invalid or longer. Repeated keys are fine; single quotes and ``NaN`` are not JSON. The
+    result is never NULL.
     """
     b = _c(body)
-    # json_object_keys stops at the object's end; nothing but white space may follow it.
-    closed = b.rlike(r"\}[ \t\n\r]*$")
-    return F.coalesce(F.json_object_keys(b).isNotNull() & closed, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()), strict)) == 1
+    return F.coalesce(b.rlike(r"^[ \t\n\r]*\{") & alone, F.lit(False))
 
 
 def results_list(body: Column | str) -> Column:

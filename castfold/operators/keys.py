@@ -6,13 +6,13 @@
 1. partition the rows and sort within each partition: by range on a declared order, so the
    numbers follow that order globally; or, when the order is open, by a hash of the whole
    row, which needs no sampling pass over the input and still gives every run over the same
-   rows the same numbers (for a fixed partition count);
+   rows the same numbers, on a cluster of any size;
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are the partition
    index and lower 33 bits the position inside the partition;
 3. store the tagged rows once (range bounds are sampled, so a recomputation could move rows
    between partitions);
 4. count rows per partition (one row per partition), turn the counts into start offsets and
-   add them back through a broadcast join whose size is bounded by the partition count.
+   add them back through a broadcast join with one row per partition or hash bucket.
 
 Equal rows always land in the same partition, so identical rows get consecutive numbers, and
 numbering does not depend on how the input was split. A hot value of one column does not
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from castfold.workspace import materialize
 
 _LOCAL_BITS = 33
+#: Rows in open order are numbered bucket by bucket; a fixed number, so that numbers don't depend on the cluster.
+HASH_BUCKETS = 4096
 
 
 def _sort_exprs(order: Sequence[str | Column]) -> list[Column]:
@@ -62,19 +64,17 @@ def number_rows(
         # Sorting on the row hash first keeps equal rows adjacent and the order fixed, while
         # most comparisons stop at one long instead of long text columns.
         row_hash = F.xxhash64(*[F.col(c) for c in cols])
-        sort = [row_hash.asc()] + _sort_exprs(cols)
-        parted = df.repartition(n, row_hash)
+        bucket = F.pmod(row_hash, F.lit(HASH_BUCKETS))
+        sort = [bucket.asc(), row_hash.asc()] + _sort_exprs(cols)
+        parted = df.repartition(n, bucket)
     tagged = parted.sortWithinPartitions(*sort).withColumn("_tag", F.monotonically_increasing_id())
-    stored = materialize(tagged, "dense-key").withColumns(
-        {
-            "_part": F.shiftright("_tag", _LOCAL_BITS),
-            "_pos": F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-        }
-    )
-    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    part = F.shiftright("_tag", _LOCAL_BITS) if order is not None else bucket
+    stored = materialize(tagged.withColumn("_part", part), "dense-key")
+    # A part lies in one partition, row after row, so its first tag gives each row's place.
+    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_tag").alias("_first"))
     # One row per range partition: the window runs over the partition counts, not the data.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    starts = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     numbered = stored.join(F.broadcast(starts), "_part")
-    rid = (F.col("_start") + F.col("_pos") + F.lit(offset + 1)).cast("bigint").alias(id_col)
+    rid = (F.col("_start") + F.col("_tag") - F.col("_first") + F.lit(offset + 1)).cast("bigint").alias(id_col)
     return numbered.select(rid, *[F.col(c) for c in cols])

@@ -22,6 +22,7 @@ Transports turn a DataFrame of requests (key, attempt, url) into answers (status
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -43,7 +44,7 @@ class LookupFailed(RuntimeError):
 
 
 class UrllibClient:
-    """Plain HTTP GET client; a connection error is reported as no response."""
+    """Plain HTTP GET client; a connection error or a cut-off answer is reported as no response."""
 
     def __init__(self, timeout: float = 10.0):
         self.timeout = timeout
@@ -53,14 +54,18 @@ class UrllibClient:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError):
+            try:
+                return err.code, err.read().decode("utf-8", errors="replace")
+            except (http.client.HTTPException, OSError):
+                return None, None
+        except (http.client.HTTPException, OSError):
             return None, None
 
 
 class HttpTransport:
     """Sends one GET per request from the executors.
 
+    Requests are dealt to ``partitions`` tasks, whatever the size of the key list.
     ``client_factory`` builds the client inside each task (it must be picklable); the default
     uses ``urllib``. Requests within a task run on at most ``max_in_flight`` threads. An
     overall ``max_requests_per_second`` is split evenly across the request partitions, each
@@ -73,13 +78,17 @@ class HttpTransport:
         timeout: float = 10.0,
         client_factory: Callable | None = None,
         max_requests_per_second: float | None = None,
+        partitions: int = 64,
     ):
+        if partitions < 1:
+            raise ValueError("partitions must be >= 1")
         if max_in_flight < 1:
             raise ValueError("max_in_flight must be >= 1")
         if max_requests_per_second is not None and max_requests_per_second <= 0:
             raise ValueError("max_requests_per_second must be > 0")
         self.max_in_flight = max_in_flight
         self.timeout = timeout
+        self.partitions = partitions
         self.client_factory = client_factory
         self.max_requests_per_second = max_requests_per_second
 
@@ -90,7 +99,7 @@ class HttpTransport:
         max_in_flight, timeout, factory = self.max_in_flight, self.timeout, self.client_factory
         interval = 0.0
         if self.max_requests_per_second:
-            interval = requests.rdd.getNumPartitions() / self.max_requests_per_second
+            interval = self.partitions / self.max_requests_per_second
 
         def run(batches):
             import threading
@@ -124,7 +133,9 @@ class HttpTransport:
                         }
                     )
 
-        return requests.select("itunes_id", "attempt", "url").mapInPandas(run, ANSWER_SCHEMA)
+        # A stated number of tasks: the keys are few bytes, and would otherwise end up in one.
+        dealt = requests.select("itunes_id", "attempt", "url").repartition(self.partitions, "itunes_id")
+        return dealt.mapInPandas(run, ANSWER_SCHEMA)
 
 
 class ReplayTransport:
@@ -182,13 +193,16 @@ class MetadataLookup:
     def _round_path(self, run: int, rnd: int) -> str:
         return f"{self.store}/rounds/run={run}/round={rnd}"
 
-    def stored_results(self, spark: SparkSession) -> DataFrame | None:
-        """Results of every finished run, or None before the first run finishes."""
-        runs = self._finished_runs(spark)
+    def stored_results(self, spark: SparkSession, since: int = 0) -> DataFrame | None:
+        """The newest result of each key from finished runs numbered ``since`` or higher, or None."""
+        runs = [r for r in self._finished_runs(spark) if r >= since]
         if not runs:
             return None
-        paths = [f"{self.store}/results/run={r}" for r in runs]
-        return spark.read.parquet(*paths).select(*RESULT_COLUMNS)
+        root = f"{self.store}/results"
+        stored = spark.read.option("basePath", root).parquet(*[f"{root}/run={r}" for r in runs])
+        if len(runs) == 1:
+            return stored.select(*RESULT_COLUMNS)
+        return stored.groupBy("itunes_id").agg(F.max_by(F.struct(*RESULT_COLUMNS[1:]), "run").alias("_r")).select("itunes_id", "_r.*")
 
     def stored_records(self, spark: SparkSession) -> DataFrame | None:
         """Every stored request record, with its run and round."""
@@ -203,30 +217,40 @@ class MetadataLookup:
         return spark.read.option("basePath", f"{self.store}/rounds").parquet(*paths)
 
     # -- the run ----------------------------------------------------------------------
-    def run(self, keys: DataFrame, fail_on_error: bool = True, key: str = "itunes_id") -> DataFrame:
-        """Look up every non-NULL key without a stored result; return all stored results.
-
-        Each round's records are written before the next round starts. With
-        ``fail_on_error`` a ``LookupFailed`` is raised after storing when any key ended in
-        error.
+    def run(
+        self, keys: DataFrame, fail_on_error: bool = True, key: str = "itunes_id", reuse: bool = True
+    ) -> DataFrame:
+        """Look up the non-NULL keys; returns one result for each key asked for, and no other.
+
+        Keys with a stored result aren't requested again; with ``reuse=False`` every key is, so
+        that a new run sees the service as it is now. Either way a run that stopped part-way is
+        finished first and its answers count. With ``fail_on_error`` a ``LookupFailed`` is
+        raised after storing when any of the keys ended in error.
         """
         spark = keys.sparkSession
-        finished = self._finished_runs(spark)
-        run = (max(finished) + 1) if finished else 0
-        done = self.stored_results(spark)
+        asked = keys.select(F.col(key).alias("itunes_id")).where(F.col("itunes_id").isNotNull()).distinct()
+        run = max(self._finished_runs(spark), default=-1) + 1
+        since = 0 if reuse else run
+        if fs.is_complete(spark, self._round_path(run, 1)):
+            self._finish(spark, run, None)
+            run += 1
+        done = self.stored_results(spark, since)
+        pending = asked if done is None else asked.join(done.select("itunes_id"), "itunes_id", "left_anti")
+        if done is None or not pending.isEmpty():
+            self._finish(spark, run, pending)
+        return self._checked(self.stored_results(spark, since).join(asked, "itunes_id", "left_semi"), fail_on_error)
+
+    def _finish(self, spark: SparkSession, run: int, pending: DataFrame | None) -> None:
+        """Request ``pending`` (None: what the stored rounds left open) in rounds and store the results.
+
+        Each round's records are written before the next round starts.
+        """
+        rounds: list[str] = []
         for rnd in range(1, self.max_attempts + 1):
             path = self._round_path(run, rnd)
             if not fs.is_complete(spark, path):
-                if rnd == 1:
-                    pending = keys.select(F.col(key).alias("itunes_id")).where(F.col("itunes_id").isNotNull()).distinct()
-                    if done is not None:
-                        pending = pending.join(done.select("itunes_id"), "itunes_id", "left_anti")
-                        if pending.isEmpty():
-                            # Every key already has a stored result: nothing to request or write.
-                            return self._checked(done, fail_on_error)
-                else:
-                    prev = spark.read.parquet(self._round_path(run, rnd - 1))
-                    pending = prev.where("failed").select("itunes_id")
+                if rounds:
+                    pending = spark.read.parquet(rounds[-1]).where("failed").select("itunes_id")
                 requests = pending.select(
                     "itunes_id",
                     F.lit(rnd).cast("int").alias("attempt"),
@@ -234,20 +258,18 @@ class MetadataLookup:
                 )
                 answered = self.transport.fetch(requests)
                 answered.withColumn("failed", attempt_failed()).write.mode("overwrite").parquet(path)
+            rounds.append(path)
             if spark.read.parquet(path).where("failed").isEmpty():
                 break
-        rounds = [self._round_path(run, r) for r in range(1, self.max_attempts + 1) if fs.is_complete(spark, self._round_path(run, r))]
-        records = spark.read.parquet(*rounds)
         results_path = f"{self.store}/results/run={run}"
-        summarize(records).write.mode("overwrite").parquet(results_path)
-        run_results = spark.read.parquet(results_path)
+        summarize(spark.read.parquet(*rounds)).write.mode("overwrite").parquet(results_path)
         (
-            run_results.where("document IS NOT NULL")
+            spark.read.parquet(results_path)
+            .where("document IS NOT NULL")
             .select("document")
             .write.mode("overwrite")
             .text(f"{self.store}/documents/run={run}")
         )
-        return self._checked(self.stored_results(spark), fail_on_error)
 
     @staticmethod
     def _checked(results: DataFrame, fail_on_error: bool) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hot_keys(large: DataFrame, on: str, num_partitions: int, min_rows: int = 100_000) -> DataFrame:
-    """Keys holding more rows than one partition's fair share (and ``min_rows``), with the
+def hot_keys(large: DataFrame, on: str, num_partitions: int) -> DataFrame:
+    """Keys holding more rows than one partition's fair share with the
     number of salt values ``_buckets`` each needs: its rows divided by the fair share.
 
     At most ``num_partitions`` keys can exceed the fair share, and the buckets sum to at most
@@ -37,33 +37,28 @@ def hot_keys(large: DataFrame, on: str, num_partitions: int, min_rows: int = 100
     counts = large.groupBy(on).agg(F.count(F.lit(1)).alias("_rows")).cache()
     try:
         total = counts.agg(F.sum("_rows")).first()[0] or 0
-        threshold = max(min_rows, total // max(num_partitions, 1))
+        threshold = max(1, total // max(num_partitions, 1))
         hot = counts.where(F.col("_rows") > threshold).where(F.col(on).isNotNull())
         buckets = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(num_partitions)).cast("int")
-        rows = hot.select(on, buckets.alias("_buckets")).limit(num_partitions).collect()
+        rows = hot.select(on, buckets.alias("_buckets")).collect()
     finally:
         counts.unpersist()
     schema = large.select(on).schema.add("_buckets", T.IntegerType())
     return large.sparkSession.createDataFrame(rows, schema)
 
 
-MIN_ROWS_CONF = "spark.castfold.skew.minRows"
-
-
 def split_hot_join(
     large: DataFrame,
     small: DataFrame,
     on: str,
     how: str = "inner",
     num_partitions: int | None = None,
-    min_rows: int | None = None,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(small, on, how)`` with hot keys of ``large`` spread over many tasks.
 
-    ``how`` is ``inner`` or ``left`` (``large`` preserved). A key is hot above both one
-    partition's fair share and ``min_rows`` (default: session setting
-    ``spark.castfold.skew.minRows``, else 100000). ``key_source`` is a cheaper DataFrame with
+    ``how`` is ``inner`` or ``left`` (``large`` preserved). A key is hot above one
+    partition's fair share. ``key_source`` is a cheaper DataFrame with
     the same key column to count keys on (for example the one raw column behind a cleaned
     table). Which keys are salted only affects balance, never the rows returned, so an
     approximate source is safe. Streaming inputs use the plain join, since their keys cannot
@@ -75,10 +70,8 @@ def split_hot_join(
         return large.join(small, on, how)
     spark = large.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if min_rows is None:
-        min_rows = int(spark.conf.get(MIN_ROWS_CONF, "100000"))
     counted = (key_source if key_source is not None else large).select(on)
-    hot = hot_keys(counted, on, n, min_rows)
+    hot = hot_keys(counted, on, n)
     if hot.isEmpty():
         return large.join(small, on, how)
     # The hot-key table has at most n rows, so broadcasting it is bounded.

@@ -9,7 +9,7 @@ recorded run). Jobs that write (staged files, stores) write under a fresh folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castfold import schemas
@@ -325,16 +325,16 @@ def metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.metadata_gaps(s.clean_podcasts, s.results, s.dim)
 
 
-def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per podcast, capped by the group's fact rows.
+def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate per podcast, capped by the group's fact rows.
 
-    Sketches are built per podcast from the reviews (partial sketches merged map-side), then
-    attached to the podcast rows; a podcast listed twice keeps its estimate and doubles its
-    fact rows.
+    The sketches keep small groups as lists, which makes them all but exact. They are built
+    per podcast from the reviews (partial sketches merged map-side), then attached to the
+    podcast rows; a podcast listed twice keeps its estimate and doubles its fact rows.
     """
     s = StarInputs(spark, folder)
     per_podcast = s.clean_reviews.groupBy("podcast_id").agg(
-        F.approx_count_distinct("author_id", rsd).alias("_estimate"), F.count(F.lit(1)).alias("_n")
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", log_registers)).alias("_estimate"), F.count(F.lit(1)).alias("_n")
     )
     keyed = s.clean_podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
     return per_podcast.join(keyed, "podcast_id", "inner").groupBy("podcast_id", "itunes_id").agg(
@@ -342,14 +342,18 @@ def approx_distinct_reviewers_per_podcast(spark: SparkSession, folder: str, rsd:
     )
 
 
-def approx_rating_quantiles_by_advisory(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile rating per advisory rating."""
-    s = StarInputs(spark, folder)
-    joined = s.facts_with("advisory_rating")
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return joined.groupBy("advisory_rating").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reviews"), q.alias("_q")
-    ).select("advisory_rating", "reviews", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+def approx_rating_quantiles_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile rating per advisory rating, from counts per podcast and rating."""
+    counts = StarInputs(spark, folder).totals_with("advisory_rating", by=("rating",))
+    counts = counts.groupBy("advisory_rating", "rating").agg(F.sum("_n").alias("_n"))
+    # The windows run over one row per rating value, not over reviews.
+    group = Window.partitionBy("advisory_rating")
+    upto = group.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(upto), "_all": F.sum("_n").over(group)})
+    quantile = lambda q: F.min(F.when(F.col("_upto") >= q * F.col("_all"), F.col("rating")))
+    return ranked.groupBy("advisory_rating").agg(
+        F.max("_all").cast("bigint").alias("reviews"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90")
+    )
 
 
 def export_delimited(spark: SparkSession, folder: str) -> DataFrame:

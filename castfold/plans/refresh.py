@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from castfold import schemas
 from castfold.operators.aggregates import lookup_success_summary
 from castfold.operators.keys import number_rows
+from castfold.operators.limits import limit_keys
 from castfold.operators.lookup import HttpTransport, MetadataLookup
 from castfold.plans import cleaning, enrichment, star
 from castfold.sources.tables import StarSchemaStore
-from castfold.workspace import materialize, spread
+from castfold.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +37,21 @@ def refresh_star_schema(
     transport=None,
     input_format: str = "parquet",
     fail_on_lookup_error: bool = False,
+    input_options: dict[str, dict[str, str]] | None = None,
+    n_limit: int | None = None,
 ) -> DataFrame:
     """Run the full refresh; returns ``(table_name, row_count)`` per written table.
 
-    ``inputs`` maps ``reviews``, ``podcasts`` and ``categories`` to source paths. Lookup
-    answers are kept under ``{output}/lookup`` so a rerun never repeats requests; tables
-    are written under ``{output}/tables``. ``transport`` defaults to HTTP.
+    ``inputs`` maps ``reviews``, ``podcasts`` and ``categories`` to source paths. ``input_options``
+    holds reader options by source, such as the table of a database file. Each refresh looks
+    up its keys anew (the ``n_limit`` smallest, for trial runs); only one that stopped part-way
+    is resumed from ``{output}/lookup``. Tables are written under ``{output}/tables``. ``transport`` defaults to HTTP.
     """
     missing = [s for s in SOURCES if s not in inputs]
     if missing:
         raise ValueError(f"missing inputs: {missing}")
-    raw = {s: spread(spark.read.format(input_format).load(inputs[s])) for s in SOURCES}
+    options = input_options or {}
+    raw = {s: spark.read.format(input_format).options(**options.get(s, {})).load(inputs[s]) for s in SOURCES}
     store = StarSchemaStore(spark, f"{output}/tables")
     store.declare()
 
@@ -55,8 +60,9 @@ def refresh_star_schema(
     categories = cleaning.clean_categories(raw["categories"])
 
     lookup = MetadataLookup(f"{output}/lookup", transport or HttpTransport(), base_url)
-    results = lookup.run(enrichment.lookup_keys(cleaning.with_declared_types(raw["podcasts"], schemas.RAW_PODCASTS)),
-                         fail_on_error=fail_on_lookup_error)
+    keys = enrichment.lookup_keys(cleaning.with_declared_types(raw["podcasts"], schemas.RAW_PODCASTS))
+    results = lookup.run(limit_keys(keys, n_limit),
+                         fail_on_error=fail_on_lookup_error, reuse=False)
     summary = lookup_success_summary(results)
     summary.write.mode("overwrite").parquet(f"{output}/lookup_summary")
     all_ok = spark.read.parquet(f"{output}/lookup_summary").first()["all_ok"]

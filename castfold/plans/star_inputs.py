@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castfold.operators.lookup import MetadataLookup
 from castfold.plans import cleaning, enrichment, star
-from castfold.workspace import scratch_path, spread
+from castfold.workspace import scratch_path
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Source table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-_LOOKUP_STORES: dict[tuple[str, str, str], str] = {}
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class StarInputs:
@@ -66,12 +63,8 @@ class StarInputs:
 
     @cached_property
     def lookup(self) -> MetadataLookup:
-        """The lookup over this folder's keys, one stored copy per session, folder and service.
-
-        Jobs over the same sources read the stored answers instead of requesting again.
-        """
-        marker = (self.spark.sparkContext.applicationId, self.folder.rstrip("/"), self.base_url)
-        store = _LOOKUP_STORES.setdefault(marker, scratch_path(self.spark, "lookup"))
+        """The lookup over this folder's keys, stored in a folder of this instance."""
+        store = scratch_path(self.spark, "lookup")
         return MetadataLookup(store, enrichment.recorded_service(self.responses), self.base_url)
 
     @cached_property

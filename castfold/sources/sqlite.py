@@ -119,15 +119,23 @@ class SQLiteReader(DataSourceReader):
 
 
 def _converter(dtype):
+    """Converts a stored value to the declared type if that loses nothing, else to NULL."""
     if isinstance(dtype, StringType):
-        return lambda v: v if v is None or isinstance(v, str) else None
+        return lambda v: v if v is None or isinstance(v, str) else str(v) if isinstance(v, (int, float)) else None
     if isinstance(dtype, (DoubleType, FloatType)):
-        return lambda v: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        return lambda v: _number(v, float)
     if isinstance(dtype, (LongType, IntegerType)):
-        return lambda v: v if isinstance(v, int) and not isinstance(v, bool) else None
+        return lambda v: int(v) if isinstance(v, float) and v.is_integer() else None if isinstance(v, float) else _number(v, int)
     return lambda v: v
 
 
+def _number(value, kind):
+    try:
+        return None if value is None else kind(value)
+    except ValueError:
+        return None
+
+
 def register(spark) -> None:
     """Make ``spark.read.format("castfold_sqlite")`` available in this session."""
     from castfold.workspace import ship_package

@@ -107,8 +107,11 @@ def daily_review_counts(stream: DataFrame, sink: str, checkpoint: str, lateness:
 
     The watermark trails the newest review time by ``lateness``; a day's count is final and
     written when the watermark passes the day's end, and later rows for it are dropped.
+    Reviews dated over a day ahead of the clock are left out, or they would close all days before.
     """
-    events = cleaning.clean_reviews(stream).select(wall_time_instant(F.col("created_at")).alias("event_time"))
+    events = cleaning.clean_reviews(stream).select(wall_time_instant(F.col("created_at")).alias("event_time")).where(
+        F.col("event_time") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY")
+    )
     counts = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day"))

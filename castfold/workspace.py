@@ -27,16 +27,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/castfold/{label}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before per-row string work.
-
-    A large table arrives in many splits and is left alone; a few large row groups would
-    otherwise leave most cores idle during cleaning, so they are spread round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and return the stored copy.
 

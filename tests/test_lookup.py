@@ -113,3 +113,51 @@ def test_run_with_every_key_stored_writes_nothing(spark, scratch):
     again = lookup.run(_keys(spark, "5", "5"))
     assert [r.itunes_id for r in again.collect()] == ["5"]
     assert fs.list_names(spark, f"{scratch}/results") == runs_before
+
+
+class _RecordingTasks:
+    """Made-up service: answers every request with the id of the task that sent it."""
+
+    def get(self, url):
+        from pyspark import TaskContext
+
+        return 200, '{"results": [{"task": %d}]}' % TaskContext.get().partitionId()
+
+
+def test_requests_are_spread_over_the_stated_tasks(spark):
+    from castfold.operators.lookup import HttpTransport
+
+    keys = spark.range(400).selectExpr("cast(id as string) as itunes_id", "1 as attempt", "'u' as url")
+    answers = HttpTransport(client_factory=_RecordingTasks, partitions=16).fetch(keys)
+    assert answers.select("body").distinct().count() == 16
+
+
+def test_results_follow_the_keys_asked_for(spark, scratch):
+    from castfold.operators.lookup import MetadataLookup, ReplayTransport
+
+    schema = "request_id long, itunes_id string, attempt int, status int, body string"
+    down = ReplayTransport(spark.createDataFrame([], schema))
+    up = ReplayTransport(spark.createDataFrame([(i, k, 1, 200, '{"results": [{"k": 1}]}') for i, k in enumerate("abc")], schema))
+    keys = lambda text: spark.createDataFrame([(k,) for k in text], "itunes_id string")
+    lookup = lambda transport: MetadataLookup(scratch, transport, "http://lookup.invalid", max_attempts=2)
+    ok = lambda df: {r.itunes_id: r.ok for r in df.collect()}
+    assert ok(lookup(down).run(keys("ab"), fail_on_error=False)) == {"a": False, "b": False}
+    assert ok(lookup(up).run(keys("bc"), fail_on_error=False, reuse=False)) == {"b": True, "c": True}
+    # A run that stopped after its first round is finished, and a key added since is asked for.
+    stopped = lookup(up)
+    requests = keys("a").selectExpr("itunes_id", "1 as attempt", "'u' as url")
+    up.fetch(requests).selectExpr("*", "false as failed").write.parquet(f"{scratch}/rounds/run=2/round=1")
+    assert ok(stopped.run(keys("ac"), fail_on_error=False, reuse=False)) == {"a": True, "c": True}
+
+
+def test_cut_off_answers_are_no_response(monkeypatch):
+    import http.client
+    import urllib.request
+
+    from castfold.operators.lookup import UrllibClient
+
+    def cut_off(*args, **kwargs):
+        raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr(urllib.request, "urlopen", cut_off)
+    assert UrllibClient().get("http://lookup.invalid") == (None, None)

@@ -76,6 +76,6 @@ def test_split_hot_join_matches_plain_join(spark):
     small = spark.createDataFrame([("hot", 1), ("p1", 2), ("p1", 2), ("p3", 3)], "k string, attr int")
     for how in ("inner", "left"):
         plain = sorted(map(tuple, large.join(small, "k", how).collect()), key=str)
-        split = split_hot_join(large, small, "k", how, num_partitions=8, min_rows=10)
+        split = split_hot_join(large, small, "k", how, num_partitions=8)
         assert sorted(map(tuple, split.collect()), key=str) == plain
         assert "_salt" not in split.columns
