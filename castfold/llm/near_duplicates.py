@@ -10,9 +10,11 @@ as much as reading the text once.
 
 Signatures are cut into bands. Texts that agree in a whole band meet in a bucket and are compared
 with a few leaders of it: the member that shares most buckets with others, which is the text
-that the others were copied from or close to it, and some chosen by hash. No bucket is expanded
-into all its pairs. Leaders and members are linked if the exact similarity of their shingles
-reaches the threshold. Groups are the connected components of the links.
+that the others were copied from or close to it, and some chosen by hash. Leaders and members are
+linked if the exact similarity of their shingles reaches the threshold, and linked texts form
+groups. In buckets where that leaves more than one group, the texts outside the largest one are
+then compared with all texts of the other groups. So every link between two groups is found,
+while the members of a group, most of a large bucket, are never compared among themselves.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castfold.llm.components import connected_components
@@ -103,6 +105,48 @@ def _collect_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "regions"])
 
 
+def _linked(pairs: DataFrame, named: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs(u, v)`` whose texts reach the threshold."""
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    # A merge join at any size: the texts to compare are a fixed share of all texts.
+    regions = materialize(
+        named.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(
+            _collect_regions, f"id {named.schema['id'].dataType.simpleString()}, regions array<int>"
+        ).groupBy("id").agg(F.any_value("regions").alias("regions")),
+        "regions",
+    )
+    common = F.size(F.array_intersect("a", "b"))
+    return (
+        pairs.join(regions.select(F.col("id").alias("u"), F.col("regions").alias("a")), "u")
+        .join(regions.select(F.col("id").alias("v"), F.col("regions").alias("b")), "v")
+        .where(common >= threshold * (F.size("a") + F.size("b") - common))
+        .select("u", "v")
+    )
+
+
+def _alike_in_weight(a: str, b: str, threshold: float) -> Column:
+    return F.least(a, b) >= threshold * F.greatest(a, b)
+
+
+def _pairs_between_groups(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(u, v)`` of a bucket's texts in different groups; one of the two is outside the largest."""
+    placed = members.join(roots, "first", "left").select("band", "first", "weight", F.coalesce("root", "first").alias("root"))
+    largest = (
+        placed.groupBy("band", "root").count().groupBy("band")
+        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1").drop("groups")
+    )
+    mixed = placed.join(largest, "band")
+    outside = mixed.where("root <> largest").select("band", *[F.col(c).alias(f"other_{c}") for c in ("first", "weight", "root")])
+    return (
+        mixed.join(outside, "band")
+        .where("root <> other_root and (root = largest or first < other_first)")
+        .where(_alike_in_weight("weight", "other_weight", threshold))
+        .select(F.least("first", "other_first").alias("u"), F.greatest("first", "other_first").alias("v"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``(id, group_id)`` for each row of ``docs``; ``group_id`` is the smallest id of its group.
 
@@ -142,27 +186,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
         .select("first", "weight", F.inline("leaders"))
         .where("first <> leader")
-        .where(F.least("weight", "leader_weight") >= threshold * F.greatest("weight", "leader_weight"))
+        .where(_alike_in_weight("weight", "leader_weight", threshold))
         .select(F.least("first", "leader").alias("u"), F.greatest("first", "leader").alias("v"))
         .distinct()
     )
     pairs = materialize(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    # A merge join at any size: the texts to compare are a fixed share of all texts.
-    regions = materialize(
-        named.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(
-            _collect_regions, f"id {named.schema['id'].dataType.simpleString()}, regions array<int>"
-        ).groupBy("id").agg(F.any_value("regions").alias("regions")),
-        "regions",
-    )
-    common = F.size(F.array_intersect("a", "b"))
-    links = (
-        pairs.join(regions.select(F.col("id").alias("u"), F.col("regions").alias("a")), "u")
-        .join(regions.select(F.col("id").alias("v"), F.col("regions").alias("b")), "v")
-        .where(common >= threshold * (F.size("a") + F.size("b") - common))
-        .select("u", "v")
-    )
-    roots = connected_components(links).select(F.col("node").alias("first"), "root")
+    roots = connected_components(_linked(pairs, named, threshold)).select(F.col("node").alias("first"), "root")
+    apart = materialize(_pairs_between_groups(members, roots, threshold).join(pairs, ["u", "v"], "left_anti"), "pairs-between-groups")
+    if not apart.isEmpty():
+        # Groups that a late link joins are merged through their roots.
+        root_of = lambda name: roots.select(F.col("first").alias(name), F.col("root").alias(f"{name}_root"))
+        bridges = _linked(apart, named, threshold).join(root_of("u"), "u", "left").join(root_of("v"), "v", "left").select(
+            F.coalesce("u_root", "u").alias("u"), F.coalesce("v_root", "v").alias("v")
+        )
+        merged = connected_components(bridges).select(F.col("node").alias("old"), F.col("root").alias("new"))
+        known = roots.union(merged.select("old", "old")).distinct()
+        roots = known.join(merged, known["root"] == merged["old"], "left").select("first", F.coalesce("new", "root").alias("root"))
     groups = texts.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("root"))
     return signed.join(groups, "same", "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("group_id")

@@ -54,6 +54,28 @@ def test_near_duplicates_join_copies_and_leave_others(table):
     assert kept.columns == docs.columns
 
 
+def test_near_duplicate_chains_equal_brute_force(table):
+    """Texts that share one passage, in chains of small edits: many groups meet in the same buckets."""
+    rng, texts = random.Random(9), []
+    passage = sentence(70, 90).split()
+    for chain in range(12):
+        words = passage + sentence(100 + chain, 30).split()
+        for step in range(10):
+            words[rng.randrange(len(words))] = f"edit{chain}x{step}"
+            texts.append(" ".join(words))
+    shingles = [collections.Counter(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    root = list(range(len(texts)))
+    for v in range(len(texts)):
+        for u in range(v):
+            common = (shingles[u] & shingles[v]).total()
+            if common >= 0.8 * (shingles[u].total() + shingles[v].total() - common) and root[u] != root[v]:
+                low, high = sorted((root[u], root[v]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 5
+    found = near_duplicates.near_duplicate_groups(table(texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(root))
+
+
 def test_contamination_equals_brute_force(spark, table):
     item, short = sentence(5, 20), "Tiny ITEM here"
     texts = [f"{sentence(6, 30)} {item} {sentence(7, 10)}", f"x tiny item, here y {item.upper()}", sentence(8, 40), None, "", item, item]
