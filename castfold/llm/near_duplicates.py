@@ -12,9 +12,9 @@ Signatures are cut into bands. Texts that agree in a whole band meet in a bucket
 with a few leaders of it: the member that shares most buckets with others, which is the text
 that the others were copied from or close to it, and some chosen by hash. Leaders and members are
 linked if the exact similarity of their shingles reaches the threshold, and linked texts form
-groups. In buckets where that leaves more than one group, the texts outside the largest one are
-then compared with all texts of the other groups. So every link between two groups is found,
-while the members of a group, most of a large bucket, are never compared among themselves.
+groups. In buckets where that leaves more than one group, some texts outside the largest one lead
+the next comparison with the other groups, for a few turns. No bucket is expanded into all its
+pairs, so a text whose only links lie just above the threshold can be missed in a dense group.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ SHINGLE_WORDS = 5
 BANDS = 16
 BAND_COORDINATES = 4
 LEADERS = 3
+#: Comparisons between the groups of a bucket; more turns find more of the borderline links.
+TURNS = 2
 _UNIT = np.float64(2.0**-64)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -105,16 +107,8 @@ def _collect_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "regions"])
 
 
-def _linked(pairs: DataFrame, named: DataFrame, threshold: float) -> DataFrame:
+def _linked(pairs: DataFrame, regions: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs(u, v)`` whose texts reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    # A merge join at any size: the texts to compare are a fixed share of all texts.
-    regions = materialize(
-        named.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(
-            _collect_regions, f"id {named.schema['id'].dataType.simpleString()}, regions array<int>"
-        ).groupBy("id").agg(F.any_value("regions").alias("regions")),
-        "regions",
-    )
     common = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(regions.select(F.col("id").alias("u"), F.col("regions").alias("a")), "u")
@@ -128,8 +122,11 @@ def _alike_in_weight(a: str, b: str, threshold: float) -> Column:
     return F.least(a, b) >= threshold * F.greatest(a, b)
 
 
-def _pairs_between_groups(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(u, v)`` of a bucket's texts in different groups; one of the two is outside the largest."""
+def _pairs_between_groups(members: DataFrame, roots: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Pairs ``(u, v)`` of a bucket's texts in different groups; one of the two leads from outside the largest.
+
+    Every ``turn`` has other leaders.
+    """
     placed = members.join(roots, "first", "left").select("band", "first", "weight", F.coalesce("root", "first").alias("root"))
     largest = (
         placed.groupBy("band", "root").count().groupBy("band")
@@ -137,10 +134,15 @@ def _pairs_between_groups(members: DataFrame, roots: DataFrame, threshold: float
         .where("groups > 1").drop("groups")
     )
     mixed = placed.join(largest, "band")
-    outside = mixed.where("root <> largest").select("band", *[F.col(c).alias(f"other_{c}") for c in ("first", "weight", "root")])
+    other = F.struct(*[F.col(c).alias(f"other_{c}") for c in ("first", "weight", "root")])
+    chosen = [F.max_by(other, F.xxhash64("band", "first", F.lit(turn * LEADERS + k))) for k in range(LEADERS)]
+    outside = (
+        mixed.where("root <> largest").groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("others"))
+        .select("band", F.inline("others"))
+    )
     return (
         mixed.join(outside, "band")
-        .where("root <> other_root and (root = largest or first < other_first)")
+        .where("root <> other_root")
         .where(_alike_in_weight("weight", "other_weight", threshold))
         .select(F.least("first", "other_first").alias("u"), F.greatest("first", "other_first").alias("v"))
         .distinct()
@@ -191,17 +193,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .distinct()
     )
     pairs = materialize(pairs, "candidates")
-    roots = connected_components(_linked(pairs, named, threshold)).select(F.col("node").alias("first"), "root")
-    apart = materialize(_pairs_between_groups(members, roots, threshold).join(pairs, ["u", "v"], "left_anti"), "pairs-between-groups")
-    if not apart.isEmpty():
-        # Groups that a late link joins are merged through their roots.
+    # A merge join at any size: the texts to compare are a fixed share of all texts.
+    regions = materialize(
+        named.join(met.select(F.col("first").alias("id")).hint("merge"), "id", "left_semi").mapInArrow(
+            _collect_regions, f"id {named.schema['id'].dataType.simpleString()}, regions array<int>"
+        ).groupBy("id").agg(F.any_value("regions").alias("regions")),
+        "regions",
+    )
+    groups_of = lambda links: connected_components(links).select(F.col("node").alias("first"), "root")
+    roots = groups_of(_linked(pairs, regions, threshold))
+    for turn in range(1, TURNS + 1):
         root_of = lambda name: roots.select(F.col("first").alias(name), F.col("root").alias(f"{name}_root"))
-        bridges = _linked(apart, named, threshold).join(root_of("u"), "u", "left").join(root_of("v"), "v", "left").select(
-            F.coalesce("u_root", "u").alias("u"), F.coalesce("v_root", "v").alias("v")
+        apart = materialize(_pairs_between_groups(members, roots, threshold, turn), "pairs-between-groups")
+        bridges = materialize(
+            _linked(apart, regions, threshold).join(root_of("u"), "u", "left").join(root_of("v"), "v", "left")
+            .select(F.coalesce("u_root", "u").alias("u"), F.coalesce("v_root", "v").alias("v")).distinct(),
+            "bridges",
         )
-        merged = connected_components(bridges).select(F.col("node").alias("old"), F.col("root").alias("new"))
+        if bridges.isEmpty():
+            break
+        # Linked groups are merged through their roots; a root may have been a text on its own.
+        merged = groups_of(bridges).toDF("old", "new")
         known = roots.union(merged.select("old", "old")).distinct()
-        roots = known.join(merged, known["root"] == merged["old"], "left").select("first", F.coalesce("new", "root").alias("root"))
+        roots = materialize(known.join(merged, known["root"] == merged["old"], "left").select("first", F.coalesce("new", "root").alias("root")), "roots")
     groups = texts.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("root"))
     return signed.join(groups, "same", "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("group_id")
