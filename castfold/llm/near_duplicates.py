@@ -12,9 +12,9 @@ Signatures are cut into bands. Texts that agree in a whole band meet in a bucket
 with a few leaders of it: the member that shares most buckets with others, which is the text
 that the others were copied from or close to it, and some chosen by hash. Leaders and members are
 linked if the exact similarity of their shingles reaches the threshold, and linked texts form
-groups. In buckets where that leaves more than one group, some texts outside the largest one lead
-the next comparison with the other groups, for a few turns. No bucket is expanded into all its
-pairs, so a text whose only links lie just above the threshold can be missed in a dense group.
+groups. In buckets where that leaves more than one group, every text outside the largest one is
+held against the texts of the other groups, so that no link between groups is lost. There, a
+sketch of the signatures rules out pairs far below the threshold before any text is read.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ SHINGLE_WORDS = 5
 BANDS = 16
 BAND_COORDINATES = 4
 LEADERS = 3
-#: Comparisons between the groups of a bucket; more turns find more of the borderline links.
-TURNS = 2
+#: Bits of a coordinate's dart in the sketch. Different darts differ in half of them.
+SKETCH_BITS = 4
+#: Comparisons of a bucket's texts that one task makes; larger buckets are split into blocks.
+BLOCK_COMPARISONS = 100_000
 _UNIT = np.float64(2.0**-64)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -90,11 +92,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = mix(bands * _STEP + signature[:, :, k])
             bands += np.arange(BANDS, dtype=np.uint64)
             weight = np.bincount(text, minlength=n).astype(np.int32)
+            bits = np.arange(0, 64, SKETCH_BITS, dtype=np.uint64)
+            low = signature.reshape(n, -1, len(bits)) & np.uint64((1 << SKETCH_BITS) - 1)
+            sketch = np.bitwise_or.reduce(low << bits, axis=2)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64))
             )
+            sketches = pa.ListArray.from_arrays(
+                pa.array(np.arange(n + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch.ravel().view(np.int64))
+            )
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("same"), pa.array(weight), lists], ["id", "same", "weight", "bands"]
+                [part.column("id"), part.column("same"), pa.array(weight), lists, sketches],
+                ["id", "same", "weight", "bands", "sketch"],
             )
 
 
@@ -107,13 +116,17 @@ def _collect_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "regions"])
 
 
+def _alike(a: str, b: str, threshold: float) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common >= threshold * (F.size(a) + F.size(b) - common)
+
+
 def _linked(pairs: DataFrame, regions: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs(u, v)`` whose texts reach the threshold."""
-    common = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(regions.select(F.col("id").alias("u"), F.col("regions").alias("a")), "u")
         .join(regions.select(F.col("id").alias("v"), F.col("regions").alias("b")), "v")
-        .where(common >= threshold * (F.size("a") + F.size("b") - common))
+        .where(_alike("a", "b", threshold))
         .select("u", "v")
     )
 
@@ -122,29 +135,51 @@ def _alike_in_weight(a: str, b: str, threshold: float) -> Column:
     return F.least(a, b) >= threshold * F.greatest(a, b)
 
 
-def _pairs_between_groups(members: DataFrame, roots: DataFrame, threshold: float, turn: int) -> DataFrame:
-    """Pairs ``(u, v)`` of a bucket's texts in different groups; one of the two leads from outside the largest.
+def _alike_in_sketch(a: str, b: str, threshold: float) -> Column:
+    """False for pairs whose sketches differ more than those of texts at the threshold ever do.
+
+    The limit lies 4 standard deviations above the mean at the threshold, which about one such pair
+    in 10,000 exceeds: fewer than those that share no band.
+    """
+    size = BANDS * BAND_COORDINATES
+    differing = size * (1 - threshold)
+    mean = differing * SKETCH_BITS / 2
+    variance = differing * threshold * (SKETCH_BITS / 2) ** 2 + differing * SKETCH_BITS / 4
+    words = size * SKETCH_BITS // 64
+    distance = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(words)), F.lit(0))
+    return distance <= mean + 4 * variance**0.5
+
+
+def _links_between_groups(met: DataFrame, roots: DataFrame, regions: DataFrame, threshold: float) -> DataFrame:
+    """Distinct ``(u, v)``: the roots of groups that a link between two texts of a bucket joins.
 
-    Every ``turn`` has other leaders.
+    Every text outside the largest group of a bucket is compared with all texts of its other groups,
+    as the condition of a join, so that only links become rows. The more comparisons a bucket takes, the
+    more blocks its texts are dealt to. Texts that share several buckets are compared in one of them.
     """
-    placed = members.join(roots, "first", "left").select("band", "first", "weight", F.coalesce("root", "first").alias("root"))
+    placed = met.join(roots, "first", "left").select(
+        "first", "weight", "sketch", "bands", F.coalesce("root", "first").alias("root"), F.explode("bands").alias("band")
+    )
     largest = (
         placed.groupBy("band", "root").count().groupBy("band")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups")
-    )
-    mixed = placed.join(largest, "band")
-    other = F.struct(*[F.col(c).alias(f"other_{c}") for c in ("first", "weight", "root")])
-    chosen = [F.max_by(other, F.xxhash64("band", "first", F.lit(turn * LEADERS + k))) for k in range(LEADERS)]
-    outside = (
-        mixed.where("root <> largest").groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("others"))
-        .select("band", F.inline("others"))
+        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"))
+        .where("n > most")
+        .select("band", "largest", F.ceil(F.col("n") * (F.col("n") - F.col("most")) / BLOCK_COMPARISONS).cast("int").alias("blocks"))
     )
+    mixed = placed.join(largest, "band").join(regions.withColumnRenamed("id", "first"), "first")
+    inside = mixed.withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
+    other = [F.col(c).alias(f"other_{c}") for c in ("weight", "sketch", "bands", "root", "regions")]
+    outside = mixed.where("root <> largest").select("band", *other, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     return (
-        mixed.join(outside, "band")
-        .where("root <> other_root")
-        .where(_alike_in_weight("weight", "other_weight", threshold))
-        .select(F.least("first", "other_first").alias("u"), F.greatest("first", "other_first").alias("v"))
+        inside.join(outside.hint("merge"), ["band", "block"])
+        .where(
+            (F.col("root") != F.col("other_root"))
+            & _alike_in_weight("weight", "other_weight", threshold)
+            & _alike_in_sketch("sketch", "other_sketch", threshold)
+            & (F.col("band") == F.array_min(F.array_intersect("bands", "other_bands")))
+            & _alike("regions", "other_regions", threshold)
+        )
+        .select(F.least("root", "other_root").alias("u"), F.greatest("root", "other_root").alias("v"))
         .distinct()
     )
 
@@ -160,26 +195,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = materialize(
         named.select("id", F.md5("text").alias("same"), "text").mapInArrow(
-            _sign, f"id {named.schema['id'].dataType.simpleString()}, same string, weight int, bands array<bigint>"
+            _sign, f"id {named.schema['id'].dataType.simpleString()}, same string, weight int, bands array<bigint>, sketch array<bigint>"
         ),
         "signatures",
     )
     texts = materialize(
         signed.where("weight > 0 and id is not null").groupBy("same").agg(
-            F.min("id").alias("first"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands")
+            F.min("id").alias("first"), F.any_value("weight").alias("weight"), F.any_value("bands").alias("bands"),
+            F.any_value("sketch").alias("sketch"),
         ),
         "texts",
     )
-    band = texts.select("first", "weight", F.explode("bands").alias("band"))
+    band = texts.select("first", "weight", "sketch", F.explode("bands").alias("band"))
     shared = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = materialize(
-        band.join(shared, "band").groupBy("first", "weight").agg(F.sum("n").alias("n"), F.collect_list("band").alias("bands")),
+        band.join(shared, "band").groupBy("first", "weight", "sketch").agg(F.sum("n").alias("n"), F.collect_list("band").alias("bands")),
         "meetings",
     )
-    members = met.select("first", "weight", "n", F.explode("bands").alias("band"))
+    members = met.select("first", "weight", "sketch", "n", F.explode("bands").alias("band"))
     leader = F.struct(F.col("first").alias("leader"), F.col("weight").alias("leader_weight"))
     chosen = [F.max_by(leader, F.struct("n", F.xxhash64("first")))] + [
-        F.max_by(leader, F.xxhash64("first", "band", F.lit(k))) for k in range(1, LEADERS)
+        F.max_by(leader, F.xxhash64("first", F.lit(k))) for k in range(1, LEADERS)
     ]
     leaders = members.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
     pairs = (
@@ -201,21 +237,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "regions",
     )
     groups_of = lambda links: connected_components(links).select(F.col("node").alias("first"), "root")
-    roots = groups_of(_linked(pairs, regions, threshold))
-    for turn in range(1, TURNS + 1):
-        root_of = lambda name: roots.select(F.col("first").alias(name), F.col("root").alias(f"{name}_root"))
-        apart = materialize(_pairs_between_groups(members, roots, threshold, turn), "pairs-between-groups")
-        bridges = materialize(
-            _linked(apart, regions, threshold).join(root_of("u"), "u", "left").join(root_of("v"), "v", "left")
-            .select(F.coalesce("u_root", "u").alias("u"), F.coalesce("v_root", "v").alias("v")).distinct(),
-            "bridges",
-        )
-        if bridges.isEmpty():
-            break
+    roots = materialize(groups_of(_linked(pairs, regions, threshold)), "roots")
+    bridges = materialize(_links_between_groups(met, roots, regions, threshold), "bridges")
+    if not bridges.isEmpty():
         # Linked groups are merged through their roots; a root may have been a text on its own.
         merged = groups_of(bridges).toDF("old", "new")
         known = roots.union(merged.select("old", "old")).distinct()
-        roots = materialize(known.join(merged, known["root"] == merged["old"], "left").select("first", F.coalesce("new", "root").alias("root")), "roots")
+        roots = known.join(merged, known["root"] == merged["old"], "left").select("first", F.coalesce("new", "root").alias("root"))
     groups = texts.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("root"))
     return signed.join(groups, "same", "left").select(
         F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("group_id")
