@@ -29,7 +29,7 @@ from castfold.sources.delimited import export_delimited as write_delimited
 from castfold.sources.delimited import load_delimited
 from castfold.sources.documents import export_json_documents as write_documents
 from castfold.sources.documents import load_json_documents
-from castfold.workspace import scratch_path
+from castfold.workspace import materialize, scratch_path
 
 
 def _staged(df: DataFrame, target, label: str) -> DataFrame:
@@ -180,14 +180,32 @@ def strict_document_casts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- star schema ------------------------------------------------------------------------
+def _quarantine_build(spark: SparkSession, folder: str) -> str:
+    """Store ``d_podcasts`` and ``d_podcasts_quarantine``, which together hold every candidate row."""
+    candidates = materialize(StarInputs(spark, folder).candidates, "dimension-candidates")
+    dim, bad = star.build_dimension(candidates, mode="quarantine")
+    out = scratch_path(spark, "dimension")
+    star.quarantine_rows(bad).write.mode("overwrite").parquet(f"{out}/d_podcasts_quarantine")
+    dim.write.mode("overwrite").parquet(f"{out}/d_podcasts")
+    return out
+
+
 def build_podcast_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine build: violations to a side table, the passing rows to ``d_podcasts``."""
-    s = StarInputs(spark, folder)
-    dim, bad = star.build_dimension(s.candidates, mode="quarantine")
-    out = scratch_path(spark, "dimension")
-    bad.write.parquet(f"{out}/d_podcasts_quarantine")
-    dim.write.parquet(f"{out}/d_podcasts")
-    return spark.read.parquet(f"{out}/d_podcasts")
+    return spark.read.parquet(f"{_quarantine_build(spark, folder)}/d_podcasts")
+
+
+def quarantined_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The side table of the quarantine build: rejected rows with their documents and reasons."""
+    return spark.read.parquet(f"{_quarantine_build(spark, folder)}/d_podcasts_quarantine")
+
+
+def dashboard_from_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ``f_reviews`` and ``d_podcasts``, then the rating summary a daily dashboard reads from them."""
+    facts, dimension = build_review_fact(spark, folder), build_podcast_dimension(spark, folder)
+    path = scratch_path(spark, "rating-dashboard")
+    reports.rating_dashboard(facts, dimension).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:

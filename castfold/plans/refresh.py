@@ -90,5 +90,5 @@ def refresh_star_schema(
     validated = {name: store.validate(name, df) for name, df in tables.items()}
     for name, df in validated.items():
         store.replace(name, df, validated=True)
-    quarantine.write.mode("overwrite").parquet(store.path("d_podcasts_quarantine"))
+    star.quarantine_rows(quarantine).write.mode("overwrite").parquet(store.path("d_podcasts_quarantine"))
     return store.row_counts()

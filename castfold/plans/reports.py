@@ -88,6 +88,29 @@ def monthly_review_volume(fact: DataFrame) -> DataFrame:
     )
 
 
+def rating_dashboard(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Reviews, authors and average rating by month, primary genre and advisory rating, and by every subset.
+
+    Answers from the stored ``f_reviews`` and ``d_podcasts``; facts without a dimension row are left out.
+    ``grouped_by`` names the columns a row is grouped by (``''`` for the total), which tells a NULL value from a
+    column that is not grouped by. Ratings are first reduced to one row per author and group, so
+    the eight groupings repeat those rows, not the facts.
+    """
+    by = ["month", "primary_genre", "advisory_rating"]
+    described = facts.select("itunes_id", "author_id", "rating", F.trunc("created_at", "month").alias("month")).join(
+        dimension.select("itunes_id", "primary_genre", "advisory_rating"), "itunes_id"
+    )
+    per_author = described.groupBy(*by, "author_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_rated"), F.sum("rating").alias("_s")
+    )
+    return per_author.cube(*by).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]).alias("grouped_by"),
+        F.sum("_n").alias("reviews"),
+        F.count_distinct("author_id").alias("authors"),
+        F.try_divide(F.sum("_s"), F.sum("_rated")).alias("average_rating"),
+    ).select("grouped_by", *by, "reviews", "authors", "average_rating")
+
+
 def podcast_review_summary(reviews: DataFrame, podcasts: DataFrame) -> DataFrame:
     """Per (podcast, itunes_id) of the fact table, from per-podcast aggregates of the reviews.
 

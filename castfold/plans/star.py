@@ -73,6 +73,7 @@ def dimension_candidates(results: DataFrame, podcasts: DataFrame) -> DataFrame:
     fields = document_fields(results)
     docs = fields.where(F.col("collection_id").isNotNull()).select(
         F.col("collection_id").alias("itunes_id"),
+        "document",
         "artist_name",
         F.when(strict_double_ok("price"), F.col("price").try_cast("double")).alias("price"),
         genres_array("document").alias("genres"),
@@ -89,6 +90,7 @@ def dimension_candidates(results: DataFrame, podcasts: DataFrame) -> DataFrame:
     per_key = joined.groupBy("itunes_id").agg(F.count(F.lit(1)).alias("_rows"))
     return joined.join(per_key, "itunes_id", "left").select(
         *DIM_COLUMNS,
+        "document",
         F.col("podcast_id").isNull().alias("no_podcast"),
         F.col("artist_name").isNull().alias("no_artist"),
         (F.col("_rows") > 1).alias("repeated_key"),
@@ -104,6 +106,15 @@ def passing(candidates: DataFrame) -> DataFrame:
     return candidates.where(~(F.col("no_podcast") | F.col("no_artist") | F.col("repeated_key") | F.col("bad_cast"))).select(*DIM_COLUMNS)
 
 
+def quarantine_rows(violations: DataFrame) -> DataFrame:
+    """The side table of a quarantine build: each rejected row, its whole document and the reasons.
+
+    The document keeps the values that failed a cast.
+    """
+    reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in REASONS]))
+    return violations.select("itunes_id", "podcast_id", "slug", "title", "document", reasons.alias("reasons"))
+
+
 def build_dimension(candidates: DataFrame, mode: str = "strict") -> tuple[DataFrame, DataFrame]:
     """Split candidates into dimension rows and violations.
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from castfold.operators.integrity import ConstraintViolation
 from castfold.operators.lookup import ReplayTransport
-from castfold.plans import enrichment, star
+from castfold.plans import enrichment, queries, star
 from castfold.plans.cleaning import clean_podcasts, clean_reviews
 from castfold.plans.refresh import refresh_star_schema
 from castfold.plans.staging import append_reviews, refresh_reviews
@@ -116,3 +116,12 @@ def test_tables_register_in_the_catalog(spark):
     store.register()
     for name in ("s_reviews", "s_categories", "s_podcasts_kaggle", "s_podcasts_itunes", "f_reviews", "d_podcasts"):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_quarantine_explains_every_rejected_row(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = queries.quarantined_dimension_rows(spark, folder).collect()
+    flags = queries.dimension_violations(spark, folder).collect()
+    key = lambda r, reasons: (r.itunes_id, r.podcast_id or "", reasons)
+    assert sorted(key(r, r.reasons) for r in rows) == sorted(key(r, [c for c in star.REASONS if r[c]]) for r in flags)
+    assert rows and all(r.reasons and r.document for r in rows)
