@@ -4,11 +4,12 @@ import collections
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
-from castfold.llm import contamination, licences, near_duplicates, packing, personal_data, secret_filter, shards, text_quality, token_counts, toxicity
+from castfold.llm import contamination, licence_texts, licences, near_duplicates, packing, personal_data, secret_filter, shards, text_quality, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, length int"
 
@@ -156,6 +157,19 @@ def test_licence_lines(table):
     assert rows[1]["licences"] == rows[2]["licences"] == []
 
 
+def test_wrapped_licences_inside_longer_texts(table):
+    mit, bsd = (next(t for n, t in licence_texts.WHOLE if n == name) for name in ("MIT", "BSD"))
+    code = "\n".join(sentence(i, 9) for i in range(60))
+    header = "\n".join(f" * {x}" for x in textwrap.wrap(" ".join(mit.split()), 78))
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    inline = f"{sentence(1, 20)} released under the MIT License {sentence(2, 20)} licensed under CC BY 4.0 {sentence(3, 20)}"
+    texts = [f"{code}\n{header}\n{code}", f"{code}\n{opening}\n{code}", inline, f"{header}\n{code}\n{bsd}", code + " licensed 2.0"]
+    rows = licences.find_licences(table(texts)).orderBy("doc_id").collect()
+    found = [[(x["line"], x["licence"]) for x in r["licences"]] for r in rows]
+    assert found == [[(60, "MIT")], [(60, "BSD")], [(0, "CC-BY-4.0"), (0, "MIT")], [(0, "MIT"), (header.count("\n") + 61, "BSD")], []]
+    assert all(x["score"] > 0.95 for r in rows for x in r["licences"])
+
+
 def test_secrets_are_told_from_long_words(table):
     key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
     texts = [f'token = "{key(i)}"' for i in range(40)] + ["incomprehensibilities" + "abcdefgh"[i % 8] for i in range(40)] + [None, "", f"my secret {key(99)}"]
