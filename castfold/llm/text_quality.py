@@ -2,9 +2,9 @@
 
 Fixed rules come first: a text needs 50 words, and at most half of them in repeated three-word
 windows. Then two histograms of a text are compared with those of all texts in its
-language by the Jensen-Shannon distance: character classes, and the commonest function words.
-The references are summed over the whole table. A text with too few function words to fill a
-histogram is judged by its character classes alone.
+language by the Jensen-Shannon distance: character classes, and the commonest function words
+beside all other words, so that a text without function words is far from its language.
+The references are summed over the whole table.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ FUNCTION_WORDS = {
 #: Character classes, by what is left out to count them; lower-case ASCII letters are the rest.
 CLASSES = {"capitals": "[^A-Z]+", "digits": "[^0-9]+", "non_ascii": r"[\x00-\x7F]+", "marks": r"[^!-/:-@\[-`{-~]+"}
 FARTHEST_CLASSES = 0.25
-FARTHEST_WORDS = 0.6
-LEAST_FUNCTION_WORDS = 30
+FARTHEST_WORDS = 0.22
 
 
 def _repeated_words(words: Column) -> Column:
@@ -59,8 +58,8 @@ def _class_counts(text: Column, word_chars: Column) -> Column:
     return F.transform(F.array(counts), lambda c: F.concat(c, F.array(F.length(text) - F.aggregate(c, F.lit(0), lambda a, x: a + x))))[0].cast("array<double>")
 
 
-def _function_word_counts(text: Column, lang: Column) -> Column:
-    """Occurrences of the language's function words between single spaces."""
+def _function_word_counts(text: Column, lang: Column, n_words: Column) -> Column:
+    """Occurrences of the language's function words between single spaces, then all other words."""
     lower = F.lower(text)
 
     def counts(lower: Column) -> Column:
@@ -70,7 +69,8 @@ def _function_word_counts(text: Column, lang: Column) -> Column:
             choice = choice.when(lang == name, F.array(*found))
         return F.coalesce(choice, F.array().cast("array<double>"))
 
-    return F.transform(F.array(lower), counts)[0]
+    with_rest = lambda c: F.when(F.size(c) > 0, F.array_append(c, F.greatest(n_words - _total(c), F.lit(0.0)))).otherwise(c)
+    return F.transform(F.transform(F.array(lower), counts), with_rest)[0]
 
 
 def _total(values: Column) -> Column:
@@ -113,10 +113,10 @@ def text_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
         _class_counts(F.col("text"), word_chars).alias("classes"),
-        _function_word_counts(F.col("text"), F.col("lang")).alias("function_words"),
+        _function_word_counts(F.col("text"), F.col("lang"), F.size("words")).alias("function_words"),
     )
     measured = materialize(measured, "text-measures")
-    most = max(map(len, FUNCTION_WORDS.values()))
+    most = max(map(len, FUNCTION_WORDS.values())) + 1
     references = measured.groupBy(F.col("lang").alias("of")).agg(
         _summed("classes", len(CLASSES) + 2).alias("usual_classes"), _summed("function_words", most).alias("usual_words")
     )
@@ -133,10 +133,7 @@ def text_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             "n_repeat_words",
             failed.alias("base_failed"),
             jensen_shannon(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
-            F.when(
-                _total(F.col("function_words")) >= LEAST_FUNCTION_WORDS,
-                jensen_shannon(F.col("function_words"), F.slice("usual_words", 1, F.size("function_words"))),
-            ).alias("word_distance"),
+            jensen_shannon(F.col("function_words"), F.slice("usual_words", 1, F.size("function_words"))).alias("word_distance"),
         )
         .withColumn("kept", ~F.col("base_failed") & near("class_distance", FARTHEST_CLASSES) & near("word_distance", FARTHEST_WORDS))
     )

@@ -150,6 +150,13 @@ def test_quality_counts(table):
     assert rows[2]["kept"] and not rows[2]["base_failed"]
 
 
+def test_texts_without_common_words_are_dropped(table):
+    common = text_quality.FUNCTION_WORDS["en"]
+    prose = [" ".join(f"{w} {common[i % 8]}" if i % 3 == 0 else w for i, w in enumerate(sentence(n, 90).split())) for n in range(30)]
+    kept = {r.doc_id: r.kept for r in text_quality.text_quality(table([*prose, sentence(99, 120)])).collect()}
+    assert kept == {i: i < 30 for i in range(31)}
+
+
 def test_licence_lines(table):
     text = "Some words\nReleased under the MIT License.\nMore"
     rows = licences.find_licences(table([text, None, "nothing here"])).orderBy("doc_id").collect()
