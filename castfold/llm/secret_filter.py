@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from castfold.workspace import materialize
 
 RUN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
-#: At most so many labelled findings train the forest, those with the smallest hash.
+#: At most so many different labelled findings train the forest, those with the smallest hash.
 TRAINING_ROWS = 50_000
 NAMES = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)"
 _WORDS = r"(?i)(?:password|example|secret|token|test|user|name|data|file|http|www|com|the|and|ing|ion|ent|ver|ich|ung|eit|lich|ment|tion|ción)"
@@ -67,9 +67,11 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     """
     found = materialize(describe_candidates(find_candidates(docs, id_col, text_col, path_col)), "candidates")
     sure = sure_label(F.col("value"), F.col("before"))
-    known = describe_candidates(labelled) if labelled is not None else found.withColumn("label", sure)
-    known = known.where("label is not null").orderBy(F.xxhash64("value", "before"), "value", "before", "path").limit(TRAINING_ROWS)
-    known = materialize(known.select("label", *FEATURES), "labelled-findings")
+    known = labelled if labelled is not None else found.withColumn("label", sure)
+    # Copies of a finding take one place, or a passage copied often could fill the sample.
+    finding = ["value", "before", "path", "label"]
+    known = known.where("label is not null").select(finding).distinct().orderBy(F.xxhash64(*finding), *finding).limit(TRAINING_ROWS)
+    known = materialize(describe_candidates(known).select("label", *FEATURES), "labelled-findings")
     if known.select("label").distinct().count() < 2:
         scored = found.withColumn("score", F.coalesce(sure, F.lit(0.5)))
     else:

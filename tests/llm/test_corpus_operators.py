@@ -185,6 +185,20 @@ def test_secrets_are_told_from_long_words(table):
     assert set(rows) == {*range(80), 82}
 
 
+def test_copies_of_a_finding_do_not_crowd_out_others(spark, table, monkeypatch):
+    # Made-up keys and words.
+    key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
+    word = lambda i: "Incomprehensibilities" + "abcdefghij"[i % 10] + "klmnopqrst"[i // 10]
+    rows = [(key(i), "see ", "web", 1.0) for i in range(40)] + [(word(i), "see ", "web", 0.0) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "value string, before string, path string, label double")
+    first = labelled.orderBy(F.xxhash64("value", "before")).limit(1)
+    copies = first.crossJoin(spark.range(200)).drop("id")
+    monkeypatch.setattr(secret_filter, "TRAINING_ROWS", len(rows))
+    docs = table([f"see {key(99)}", f"see {word(99)}"])
+    found = secret_filter.find_secrets(docs, labelled.union(copies)).collect()
+    assert {r.doc_id: r.secret for r in found} == {0: True, 1: False}
+
+
 def test_toxicity_on_held_out_texts(spark, table):
     # Made-up insult standing for toxic language.
     texts = [sentence(i, 60) + (" you zorgface" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
