@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castfold.llm.contamination import contamination
+from castfold.llm.language_model import train_language_model
+from castfold.llm.lexical_search import search_documents
 from castfold.llm.licences import find_licences
 from castfold.llm.near_duplicates import near_duplicate_groups
 from castfold.llm.packing import pack_documents
@@ -55,8 +57,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _held_out() -> Column:
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+def _held_out(folds: int = 4) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == 2
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> dict[int, float]:
@@ -94,3 +96,18 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 def licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return find_licences(_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a language model of six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    model = train_language_model(docs.where(~_held_out(7)))
+    return model.score(docs).select(
+        "doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
