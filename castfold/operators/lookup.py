@@ -218,12 +218,12 @@ class MetadataLookup:
 
     # -- the run ----------------------------------------------------------------------
     def run(
-        self, keys: DataFrame, fail_on_error: bool = True, key: str = "itunes_id", reuse: bool = True
+        self, keys: DataFrame, fail_on_error: bool = True, key: str = "itunes_id", reuse: bool = True, retry_errors: bool = False
     ) -> DataFrame:
         """Look up the non-NULL keys; returns one result for each key asked for, and no other.
 
         Keys with a stored result aren't requested again; with ``reuse=False`` every key is, so
-        that a new run sees the service as it is now. Either way a run that stopped part-way is
+        that a new run sees the service as it is now, and with ``retry_errors`` those that ended in error are. Either way a run that stopped part-way is
         finished first and its answers count. With ``fail_on_error`` a ``LookupFailed`` is
         raised after storing when any of the keys ended in error.
         """
@@ -235,7 +235,8 @@ class MetadataLookup:
             self._finish(spark, run, None)
             run += 1
         done = self.stored_results(spark, since)
-        pending = asked if done is None else asked.join(done.select("itunes_id"), "itunes_id", "left_anti")
+        known = done if done is None or not retry_errors else done.where("error IS NULL")
+        pending = asked if done is None else asked.join(known.select("itunes_id"), "itunes_id", "left_anti")
         if done is None or not pending.isEmpty():
             self._finish(spark, run, pending)
         return self._checked(self.stored_results(spark, since).join(asked, "itunes_id", "left_semi"), fail_on_error)

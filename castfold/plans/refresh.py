@@ -22,14 +22,16 @@ from castfold.operators.limits import limit_keys
 from castfold.operators.lookup import HttpTransport, MetadataLookup
 from castfold.plans import cleaning, enrichment, star
 from castfold.sources.tables import StarSchemaStore
+from castfold.sources.versions import Version, VersionedTables
 from castfold.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SOURCES = ("reviews", "podcasts", "categories")
+QUARANTINE = "d_podcasts_quarantine"
 
 
-def refresh_star_schema(
+def build_star_schema(
     spark: SparkSession,
     inputs: dict[str, str],
     output: str,
@@ -39,13 +41,13 @@ def refresh_star_schema(
     fail_on_lookup_error: bool = False,
     input_options: dict[str, dict[str, str]] | None = None,
     n_limit: int | None = None,
-) -> DataFrame:
-    """Run the full refresh; returns ``(table_name, row_count)`` per written table.
+) -> dict[str, DataFrame]:
+    """The six tables of a full refresh and the dimension's quarantine, checked but not yet written.
 
     ``inputs`` maps ``reviews``, ``podcasts`` and ``categories`` to source paths. ``input_options``
     holds reader options by source, such as the table of a database file. Each refresh looks
     up its keys anew (the ``n_limit`` smallest, for trial runs); only one that stopped part-way
-    is resumed from ``{output}/lookup``. Tables are written under ``{output}/tables``. ``transport`` defaults to HTTP.
+    is resumed from ``{output}/lookup``. ``transport`` defaults to HTTP.
     """
     missing = [s for s in SOURCES if s not in inputs]
     if missing:
@@ -53,7 +55,6 @@ def refresh_star_schema(
     options = input_options or {}
     raw = {s: spark.read.format(input_format).options(**options.get(s, {})).load(inputs[s]) for s in SOURCES}
     store = StarSchemaStore(spark, f"{output}/tables")
-    store.declare()
 
     reviews = cleaning.clean_reviews(raw["reviews"])
     podcasts = cleaning.clean_podcasts(raw["podcasts"])
@@ -88,7 +89,30 @@ def refresh_star_schema(
         ),
     }
     validated = {name: store.validate(name, df) for name, df in tables.items()}
-    for name, df in validated.items():
+    return validated | {QUARANTINE: star.quarantine_rows(quarantine)}
+
+
+def refresh_star_schema(spark: SparkSession, inputs: dict[str, str], output: str, **settings) -> DataFrame:
+    """Replace the tables under ``{output}/tables``; returns ``(table_name, row_count)`` of each.
+
+    ``settings`` are those of ``build_star_schema``.
+    """
+    store = StarSchemaStore(spark, f"{output}/tables")
+    store.declare()
+    tables = build_star_schema(spark, inputs, output, **settings)
+    quarantine = tables.pop(QUARANTINE)
+    for name, df in tables.items():
         store.replace(name, df, validated=True)
-    star.quarantine_rows(quarantine).write.mode("overwrite").parquet(store.path("d_podcasts_quarantine"))
+    quarantine.write.mode("overwrite").parquet(store.path(QUARANTINE))
     return store.row_counts()
+
+
+def publish_star_schema(spark: SparkSession, inputs: dict[str, str], output: str, store: VersionedTables | None = None, **settings) -> Version:
+    """Publish the tables of a full refresh together, as the next version of ``{output}/versions``.
+
+    Readers keep the version before until all tables are stored, also when the refresh stops half-way;
+    the next refresh needs no clean-up. ``settings`` are those of ``build_star_schema``.
+    """
+    store = store or VersionedTables(spark, f"{output}/versions")
+    tables = build_star_schema(spark, inputs, output, **settings)
+    return store.publish({name: store.write(name, df) for name, df in tables.items()})

@@ -5,6 +5,8 @@ Paths may be on any Hadoop-compatible store (HDFS, object stores, local files).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,30 @@ def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list
         if dirs is None or bool(status.isDirectory()) == dirs:
             out.append(status.getPath().getName())
     return sorted(out)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all; an existing one is an error."""
+    fs, p = _fs_path(spark, path)
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(p) or not fs.rename(hidden, p):
+        fs.delete(hidden, False)
+        raise FileExistsError(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
