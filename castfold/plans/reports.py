@@ -314,3 +314,9 @@ def category_coverage(totals: DataFrame, categories: DataFrame) -> DataFrame:
         F.count_distinct("podcast_id").cast("bigint").alias("podcasts"),
         F.count_distinct(F.when(has, F.col("podcast_id"))).cast("bigint").alias("categorized_podcasts"),
     ).withColumn("row_share", F.when(F.col("fact_rows") > 0, F.col("categorized_rows") / F.col("fact_rows")))
+
+
+def podcast_ratings(dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every podcast of the stored dimension with its number of facts and their average rating."""
+    totals = facts.groupBy("itunes_id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("average_rating"))
+    return dimension.select("itunes_id", "podcast_id", "title", "artist_name", "advisory_rating").join(totals, "itunes_id", "left").fillna(0, ["reviews"])
