@@ -25,7 +25,7 @@ CURRENT, ENDED = "podcast_history_current", "podcast_history_ended"
 def read_history(version: Version) -> DataFrame:
     """All rows of the stored history."""
     current = version.read(CURRENT).withColumn("valid_to", F.lit(None).cast("date"))
-    return current.unionByName(version.read(ENDED)) if version.tables[ENDED]["folders"] else current
+    return current.unionByName(version.read(ENDED))
 
 
 def dimension_on(version: Version, day: dt.date) -> DataFrame:

@@ -33,6 +33,8 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         stored = self.tables[table]
+        if not stored["folders"]:
+            return self.spark.createDataFrame([], stored["schema"])
         return self.spark.read.schema(stored["schema"]).parquet(*stored["folders"])
 
 
