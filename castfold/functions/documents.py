@@ -44,13 +44,15 @@ def _c(col: Column | str) -> Column:
 def is_json_object(body: Column | str) -> Column:
     """True when the body, ignoring surrounding JSON white space, parses as a JSON object.
 
-    The body is read as the only element of a list, so text after the object makes the list
-    invalid or longer. Repeated keys are fine; single quotes and ``NaN`` are not JSON. The
-    result is never NULL.
+    The body is read as the first of two elements of a list, before a hash of itself. The parser stops
+    where a list ends, so text after the object hides the hash, adds elements or makes the list invalid.
+    Repeated keys are fine; single quotes and ``NaN`` are not JSON. The result is never NULL.
     """
     b = _c(body)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.size(F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()), strict)) == 1
+    mark = F.xxhash64(b).cast("string")
+    read = F.from_json(F.concat(F.lit("["), b, F.lit(","), mark, F.lit("]")), T.ArrayType(T.StringType()), strict)
+    alone = (F.size(read) == 2) & (F.get(read, 1) == mark)
     return F.coalesce(b.rlike(r"^[ \t\n\r]*\{") & alone, F.lit(False))
 
 

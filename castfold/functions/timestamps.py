@@ -33,8 +33,8 @@ def parse_timestamp_ntz(col: Column | str, extra_formats: Sequence[str] = ()) ->
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(c)
     # The shape check rejects forms the cast would also accept (short times, 5-digit
-    # years); the cast then rejects impossible values and drops the offset.
-    iso = F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    # years); the offset, which no cast range limits, is cut off, and the cast rejects impossible values.
+    iso = F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), F.substring(trimmed, 1, 19).try_cast("timestamp_ntz"))
     parsed = [iso]
     for fmt in extra_formats:
         # try_to_timestamp is the NULL-safe guard; to_timestamp_ntz gives the wall time.

@@ -8,6 +8,8 @@ execution), and otherwise sort-merges. Joins of the review table split hot keys
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from castfold.operators.skew import split_hot_join
@@ -27,15 +29,17 @@ def join_resolve_key(
     on: str = "podcast_id",
     key: str = "itunes_id",
     key_source: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each review its podcast's ``key``.
 
     Inner join on ``on``: reviews of unknown podcasts vanish and a podcast listed twice
     repeats its reviews. Podcast rows without ``key`` never match. A podcast holding a large
     share of the reviews is spread over many tasks (``split_hot_join``); ``key_source`` is an
-    optional cheap source of the review keys to find such podcasts.
+    optional cheap source of the review keys to find such podcasts, and ``spread_by`` names the columns that
+    spread their reviews.
     """
-    return split_hot_join(reviews, keys.select(on, key).where(keys[key].isNotNull()), on, "inner", key_source=key_source)
+    return split_hot_join(reviews, keys.select(on, key).where(keys[key].isNotNull()), on, "inner", key_source=key_source, spread_by=spread_by)
 
 
 def join_fact_dimension(fact: DataFrame, dim: DataFrame, key: str = "itunes_id") -> DataFrame:

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from castfold.workspace import materialize
 
 _LOCAL_BITS = 33
-#: Rows in open order are numbered bucket by bucket; a fixed number, so that numbers don't depend on the cluster.
-HASH_BUCKETS = 4096
+#: Rows in open order are dealt to this many buckets per shuffle partition, each a range of row hashes.
+BUCKETS_PER_PARTITION = 16
 
 
 def _sort_exprs(order: Sequence[str | Column]) -> list[Column]:
@@ -64,7 +64,9 @@ def number_rows(
         # Sorting on the row hash first keeps equal rows adjacent and the order fixed, while
         # most comparisons stop at one long instead of long text columns.
         row_hash = F.xxhash64(*[F.col(c) for c in cols])
-        bucket = F.pmod(row_hash, F.lit(HASH_BUCKETS))
+        # Buckets follow the order of the hashes, so their number doesn't change the rows' numbers.
+        upper = F.shiftrightunsigned(row_hash, 32)
+        bucket = F.shiftright(upper * F.lit(BUCKETS_PER_PARTITION * n), 32)
         sort = [bucket.asc(), row_hash.asc()] + _sort_exprs(cols)
         parted = df.repartition(n, bucket)
     tagged = parted.sortWithinPartitions(*sort).withColumn("_tag", F.monotonically_increasing_id())

@@ -6,7 +6,6 @@ request again. Layout under the store folder::
 
     rounds/run=<k>/round=<r>/   one record per request made in round r of run k
     results/run=<k>/            one row per key finished by run k
-    documents/run=<k>/          the hits' documents as newline-delimited JSON
 
 A run requests only keys with no stored result, so a stopped lookup resumes where it left
 off, and a restarted run continues from its last stored round.
@@ -262,15 +261,7 @@ class MetadataLookup:
             rounds.append(path)
             if spark.read.parquet(path).where("failed").isEmpty():
                 break
-        results_path = f"{self.store}/results/run={run}"
-        summarize(spark.read.parquet(*rounds)).write.mode("overwrite").parquet(results_path)
-        (
-            spark.read.parquet(results_path)
-            .where("document IS NOT NULL")
-            .select("document")
-            .write.mode("overwrite")
-            .text(f"{self.store}/documents/run={run}")
-        )
+        summarize(spark.read.parquet(*rounds)).write.mode("overwrite").parquet(f"{self.store}/results/run={run}")
 
     @staticmethod
     def _checked(results: DataFrame, fail_on_error: bool) -> DataFrame:

@@ -10,7 +10,7 @@ dependency on the optimizer:
 2. keys above one partition's fair share are hot, each with as many salt values as fair
    shares it holds; there are at most as many hot keys as partitions and about twice as many
    salt values in all, so the table of hot keys has a proven bound and is broadcast;
-3. rows of a hot key get a salt from a hash of their own columns (deterministic on retry) and
+3. rows of a hot key get a salt from a hash of columns that tell them apart (deterministic on retry) and
    the small side's rows for that key are repeated once per salt value; other keys keep
    salt 0 and are not repeated;
 4. join on (key, salt).
@@ -22,6 +22,8 @@ later aggregation by key shuffles again, after partial aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,13 +56,15 @@ def split_hot_join(
     how: str = "inner",
     num_partitions: int | None = None,
     key_source: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """``large.join(small, on, how)`` with hot keys of ``large`` spread over many tasks.
 
     ``how`` is ``inner`` or ``left`` (``large`` preserved). A key is hot above one
     partition's fair share. ``key_source`` is a cheaper DataFrame with
     the same key column to count keys on (for example the one raw column behind a cleaned
-    table). Which keys are salted only affects balance, never the rows returned, so an
+    table). ``spread_by`` names columns that tell rows of a key apart, such as a writer and a time; they
+    alone decide a row's salt, so that long texts aren't read for it (default: all columns). Which keys are salted only affects balance, never the rows returned, so an
     approximate source is safe. Streaming inputs use the plain join, since their keys cannot
     be counted ahead.
     """
@@ -77,7 +81,7 @@ def split_hot_join(
     # The hot-key table has at most n rows, so broadcasting it is bounded.
     hot = F.broadcast(hot)
     bucket_of = F.coalesce(F.col("_buckets"), F.lit(1))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), bucket_of).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by or large.columns]), bucket_of).cast("int")
     salted_large = large.join(hot, on, "left").withColumn("_salt", salt).drop("_buckets")
     salts = F.explode(F.sequence(F.lit(0), bucket_of - 1))
     salted_small = small.join(hot, on, "left").withColumn("_salt", salts).drop("_buckets")

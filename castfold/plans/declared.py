@@ -83,7 +83,7 @@ def load_files(
     target = T.StructType([f for f in before.read(table).schema.fields if f.name != before.tables[table]["number"]])
     columns = list(columns or target.fieldNames())
     if file_format == "csv":
-        rows = load_delimited(store.spark, folder, target, columns, pattern)
+        rows = load_delimited(store.spark, folder, target, columns, pattern, store=False)
     elif file_format == "json":
         if len(columns) != 1:
             raise ValueError("JSON documents are loaded into one column")

@@ -36,7 +36,7 @@ def _staged(df: DataFrame, target, label: str) -> DataFrame:
     """Write cleaned rows as ';'-delimited text and return them as read back from the files."""
     path = scratch_path(df.sparkSession, label)
     write_delimited(df, path)
-    return load_delimited(df.sparkSession, path, target)
+    return load_delimited(df.sparkSession, path, target, store=False)
 
 
 # -- cleaning ---------------------------------------------------------------------------

@@ -19,8 +19,9 @@ from castfold.functions.documents import (
     strict_timestamp_ok,
 )
 from castfold.functions.timestamps import parse_timestamp_ntz
+from castfold.operators.aggregates import grouped_average
 from castfold.operators.integrity import ConstraintViolation
-from castfold.operators.joins import join_on_json_key, join_resolve_key
+from castfold.operators.joins import join_fact_dimension, join_on_json_key, join_resolve_key, semi_join_in
 from castfold.operators.keys import number_rows
 from castfold.operators.skew import split_hot_join
 
@@ -29,6 +30,8 @@ DIM_COLUMNS = [
     "explicitness", "advisory_rating", "track_count", "country", "release_date",
 ]
 FACT_COLUMNS = ["itunes_id", "podcast_id", "title", "content", "rating", "author_id", "created_at"]
+#: Short columns that tell the reviews of a podcast apart.
+REVIEW_IDENTITY = ["author_id", "created_at", "rating"]
 REASONS = ["no_podcast", "no_artist", "repeated_key", "bad_cast"]
 
 
@@ -138,7 +141,7 @@ def fact_rows(reviews: DataFrame, podcasts: DataFrame, key_source: DataFrame | N
     ``key_source`` optionally gives the raw ``podcast_id`` column, a cheap place to count
     reviews per podcast when looking for heavily reviewed ones.
     """
-    return join_resolve_key(reviews, podcasts, "podcast_id", "itunes_id", key_source).select(*FACT_COLUMNS)
+    return join_resolve_key(reviews, podcasts, "podcast_id", "itunes_id", key_source, REVIEW_IDENTITY).select(*FACT_COLUMNS)
 
 
 def facts_with_dimension(
@@ -159,7 +162,8 @@ def facts_with_dimension(
     """
     keyed = podcasts.select("podcast_id", "itunes_id").where(F.col("itunes_id").isNotNull())
     described = keyed.join(dim.select("itunes_id", *attributes), "itunes_id", how)
-    return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner", key_source=key_source)
+    spread_by = [c for c in REVIEW_IDENTITY if c in review_columns]
+    return split_hot_join(reviews.select(*review_columns), described, "podcast_id", "inner", key_source=key_source, spread_by=spread_by)
 
 
 def review_totals(reviews: DataFrame, podcasts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -192,3 +196,9 @@ def rating_by(reviews: DataFrame, podcasts: DataFrame, dim: DataFrame, attribute
     """
     totals = review_totals(reviews, podcasts).join(dim.select("itunes_id", attribute), "itunes_id", "inner")
     return totals.groupBy(attribute).agg((F.sum("_s") / F.sum("_n")).alias("average_rating"))
+
+
+def stored_rating_by(facts: DataFrame, dimension: DataFrame, attribute: str = "advisory_rating") -> DataFrame:
+    """The same answer as ``rating_by``, from the stored ``f_reviews`` and ``d_podcasts`` alone."""
+    known = semi_join_in(facts.select("itunes_id", "rating"), dimension)
+    return grouped_average(join_fact_dimension(known, dimension.select("itunes_id", attribute)), attribute)

@@ -57,6 +57,9 @@ def test_clean_text_is_ascii_and_idempotent(spark, text):
         ("10000-01-01", None),
         ("junk", None),
         ("", None),
+        ("2021-03-04T22:30:00+19:00", dt.datetime(2021, 3, 4, 22, 30)),
+        ("2021-03-04 22:30:00-99:99", dt.datetime(2021, 3, 4, 22, 30)),
+        ("2021-03-04T25:30:00Z", None),
         (" ", None),
         (None, None),
     ],
@@ -81,6 +84,9 @@ def test_json_answers(spark):
     assert one(spark, is_json_object, "[1, 2]") is False
     assert one(spark, is_json_object, None) is False
     assert one(spark, is_json_object, '{"a": 1} trailing') is False
+    assert one(spark, is_json_object, '{"a": 1}] trailing') is False
+    assert one(spark, is_json_object, '{"a": 1}, 2] trailing') is False
+    assert one(spark, is_json_object, '{"a": 1}, 2') is False
     assert one(spark, is_json_object, ' {"a": 1}\n\t ') is True
     assert one(spark, result_count, body) == 2
     assert one(spark, result_count, '{"results": []}') == 0

@@ -83,6 +83,12 @@ def test_refresh_twice_gives_identical_tables(spark, tmp_path):
     assert first["f_reviews"] == 4 and first["d_podcasts"] == 1 and first["s_podcasts_itunes"] == 2
 
 
+def test_example_question_from_stored_tables(spark):
+    facts = spark.createDataFrame([("1", 5.0), ("1", 4.0), ("2", 1.0), ("3", 2.0)], "itunes_id string, rating double")
+    dimension = spark.createDataFrame([("1", "Clean"), ("2", None)], "itunes_id string, advisory_rating string")
+    assert {tuple(r) for r in star.stored_rating_by(facts, dimension).collect()} == {("Clean", 4.5), (None, 1.0)}
+
+
 def test_append_continues_numbers_and_refresh_restarts(spark):
     _, r = frames(spark)
     store = StarSchemaStore(spark, scratch_path(spark, "append"))
