@@ -23,7 +23,7 @@ from castfold.workspace import materialize
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATES = {
@@ -35,6 +35,8 @@ CANDIDATES = {
 STRICT = r"^(?:\(?[2-8][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}|(?!000|666)[0-8][0-9]{2}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}|.*@.*|.*\(?\[?(?:dot|DOT).*|(?:[A-Z][a-z]+\.? )+[A-Z][a-z]+|\+.*|[0-9 .-]{7,})$"
 GAZETTEER = r"(?:\b(?:James|Mary|John|Anna|Peter|Maria|Thomas|Laura|David|Sarah|Michael|Julia|Pierre|Claire|Hans|Carlos)\b|\b(?:com|org|net|edu|gov|info|io|de|fr|es|uk)$|^\+(?:1|33|34|44|49)[^0-9])"
 CUES = r"(?i)\b(?:mail|email|e-mail|phone|tel|telephone|call|fax|mobile|contact|ssn|social security|name|card|visa|ip|address|from|write to|dear|signed)\b[^A-Za-z]*$"
+#: Matches whose places are added up at a time; lists that grow match by match take quadratic time.
+_RUN = 256
 _ITEM = "array<struct<kind:string,start:int,end:int,format:int,gazetteer:int,cue:int,digits:int>>"
 
 
@@ -43,14 +45,20 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
 
     def place(values: Column, gaps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("found"))
+        found = "array<struct<start:int,value:string>>"
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{found}>").alias("found"))
 
         def add(a: Column, i: Column) -> Column:
             begin = a["at"] + F.length(F.get(gaps, i))
             value = F.get(values, i)
             return F.struct((begin + F.length(value)).alias("at"), F.array_append(a["found"], F.struct(begin.alias("start"), value.alias("value"))).alias("found"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), start, add)["found"]
+        def add_run(a: Column, first: Column) -> Column:
+            run = F.sequence(first, F.least(first + _RUN, F.size(values)) - 1)
+            own = F.aggregate(run, F.struct(a["at"].alias("at"), F.array().cast(found).alias("found")), add)
+            return F.transform(F.array(own), lambda r: F.struct(r["at"].alias("at"), F.array_append(a["found"], r["found"]).alias("found")))[0]
+
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.size(values) - 1, F.lit(_RUN)), begin, add_run)["found"])
 
     def describe(x: Column) -> Column:
         before = F.substring(text, F.greatest(x["start"] - 29, F.lit(1)), F.least(x["start"], F.lit(30)))

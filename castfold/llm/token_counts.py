@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,15 +23,33 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the pattern sees it, which is without the separators U+001C to U+001F.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @lru_cache(maxsize=2)
-def _encoding(name: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(name: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
     with open(SparkFiles.get(name), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    whole, space = (tiktoken.Encoding(name, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, r"\s+"))
+    return whole, space, lengths
+
+
+def encode(encoding: tiktoken.Encoding, space: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. Very long white space, on which the pattern's look-ahead gives up, goes to ``space``.
+
+    The pattern makes one word of white space up to its last character, with which the next one begins.
+    """
+    tokens, at = [], 0
+    for gap in LONG_SPACE.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        for part, by in ((text[at : gap.start()], encoding), (text[gap.start() : end], space)):
+            tokens.append(by.encode_to_numpy(part, disallowed_special=()))
+        at = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
 
 
 def section_tokens(tokens: np.ndarray, lengths: np.ndarray, starts: np.ndarray, by: str) -> np.ndarray:
@@ -55,7 +74,7 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id
     name = os.path.basename(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoding(name)
+        encoding, space, lengths = _encoding(name)
         for batch in batches:
             totals, sections = [], []
             for text in batch.column("text"):
@@ -63,7 +82,7 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id
                     totals.append(0)
                     sections.append([])
                     continue
-                tokens = encoding.encode_to_numpy(value, disallowed_special=()).astype(np.int64)
+                tokens = encode(encoding, space, value)
                 breaks = np.flatnonzero(np.frombuffer(value.encode(), np.uint8) == 10) + 1
                 totals.append(len(tokens))
                 sections.append(section_tokens(tokens, lengths, np.append(0, breaks), by))

@@ -115,6 +115,35 @@ def test_personal_data_spans_and_masks(table):
     assert masked[0] == "Ä [EMAIL][EMAIL], call [PHONE] or [IP].2.3.4" and masked[2:] == texts[2:]
 
 
+def test_long_texts_with_many_numbers(table):
+    text = "12 3.4, " * 100_000 + "a@b.cc " * 3_000 + "4111 1111 1111 1111"
+    spans = personal_data.find_personal_data(table([text])).first()["spans"]
+    at = 800_000
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("email", at + 7 * i, at + 7 * i + 6) for i in range(3_000)] + [("card", at + 21_000, at + 21_019)]
+
+
+def plain_personal_data(text):
+    """The format matches by plain patterns, checked one by one."""
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for kind, pattern in kinds.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", m[0])]
+            luhn = sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits)))
+            if {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".") if kind == "ip"), "phone": 8 <= len(digits) <= 15,
+                "card": 16 <= len(digits) <= 19 and luhn % 10 == 0}[kind]:
+                yield kind, m.start(), m.end()
+
+
+def test_formats_equal_plain_patterns(table):
+    rng = random.Random(4)
+    bits = ["4111 1111 1111 1111", "4111-1111-1111-1111", "1", "2.3", "10.0.0.1", "+44 20 7946 0958", "a@b.cc", "@", " ", "-", ".", "é", "411111111111111", "0" * 16, "(", ")"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(2, 40))) for _ in range(400)]
+    for row in personal_data.find_personal_data(table(texts)).collect():
+        found = [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] in personal_data.FORMATS]
+        assert found == list(plain_personal_data(row["text"]))
+
+
 def test_votes_that_agree_are_trusted():
     likely = personal_data.estimate_reliabilities([((1, 1, 1), 40), ((0, 0, 0), 50), ((1, 1, 0), 5), ((0, 0, 1), 5)])
     assert likely[0] > 0.9 > 0.1 > likely[1] and likely[2] > likely[3]
@@ -133,6 +162,19 @@ def test_packing_keeps_every_word_once_and_respects_conflicts(spark):
         assert (b["offset"] == b["n_words"].cumsum() - b["n_words"]).all()
 
 
+@pytest.mark.parametrize("lead", ["", " \n"])
+def test_packed_pieces_carry_their_whole_text(spark, lead):
+    rng = random.Random(2)
+    text = lambda n: lead + "".join(f"w{i}" + rng.choice([" ", "\n\n", "\t ", " \x0b"]) for i in range(n))
+    rows = [(i, text(n), "s", "x") for i, n in enumerate([0, 1, 99, 100, 101, 250, 700])] + [(7, None, "s", "x"), (8, "", "s", "x"), (3, text(5), "t", "x"), (3, text(5), "t", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row string")
+    pieces = packing.pack_documents(docs, capacity=100, with_text=True).toPandas().sort_values(["doc_id", "source", "piece"])
+    assert (pieces[pieces.n_words > 0]["text"].str.split(r"[ \t\n\x0b]+", regex=True).map(lambda w: len([x for x in w if x])) == pieces[pieces.n_words > 0]["n_words"]).all()
+    joined = pieces[pieces.source == "s"].groupby("doc_id")["text"].agg(lambda t: None if t.isna().all() else "".join(t)).to_dict()
+    assert {i: t for i, t in joined.items() if t == t} == {i: t for i, t, s, _ in rows if s == "s"}
+    assert (pieces["source"] == "t").sum() == 2
+
+
 def test_slots_are_shared_evenly_and_move_little():
     names = [f"n{i}" for i in range(10)]
     before, after = shards.fill_slots(names, 1009), shards.fill_slots(names[:-1], 1009)
@@ -218,6 +260,13 @@ def test_section_tokens_add_up(spark, table, tmp_path):
     path = tmp_path / "bytes.tiktoken"
     path.write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
     docs = table(["ab\n\n", None, "", "é\nc"])
+    long = table(["a" + " " * 2_000_000 + "b\n", "\n" * 1_000_000])
+    found = token_counts.count_section_tokens(long, str(path)).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in found] == [2_000_003, 500_000]
+    few = "a" + " " * 12_000 + "b\n" + "\t" * 15_000 + "c" + "\n" * 11_000
+    ranks = {t: i for i, t in enumerate(tokens)}
+    whole, space = (token_counts.tiktoken.Encoding("t", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (token_counts.PATTERN, r"\s+"))
+    assert token_counts.encode(whole, space, few).tolist() == whole.encode_ordinary(few)
     start = token_counts.count_section_tokens(docs, str(path)).orderBy("doc_id").collect()
     end = token_counts.count_section_tokens(docs, str(path), by="end").orderBy("doc_id").collect()
     assert [list(r["section_tokens"]) for r in start] == [[3, 0, 0], [], [0], [3, 1]]
