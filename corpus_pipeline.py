@@ -19,14 +19,17 @@ from castfold.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that a model of the labelled ones finds toxic go."""
     return drop_toxic(docs, toxicity_model(spark, docs, folder))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates stays."""
     return keep_one_of_each_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents of which at least a twentieth stems from the benchmark go."""
     return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
@@ -36,7 +39,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs)
+    """Every piece of a sequence carries its text, as the earlier stages left it."""
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [
