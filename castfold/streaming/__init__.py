@@ -13,9 +13,11 @@ from castfold.streaming.reviews import (
     review_stream,
     stream_clean_reviews,
 )
+from castfold.streaming.retries import DelayedLookup
 from castfold.streaming.lookup import metadata_lookup_stream, podcast_stream
 
 __all__ = [
+    "DelayedLookup",
     "daily_review_counts",
     "metadata_lookup_stream",
     "podcast_stream",
