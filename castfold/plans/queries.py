@@ -23,7 +23,7 @@ from castfold.operators.cleaning import map_string_columns
 from castfold.operators.keys import number_rows
 from castfold.operators.limits import limit_keys
 from castfold.operators.lookup import round_report
-from castfold.plans import enrichment, reports, star
+from castfold.plans import enrichment, listeners, reports, star
 from castfold.plans.star_inputs import StarInputs
 from castfold.sources.delimited import export_delimited as write_delimited
 from castfold.sources.delimited import load_delimited
@@ -329,6 +329,20 @@ def top_rated_podcasts(spark: SparkSession, folder: str, min_reviews: int = 20,
     return reports.top_rated_podcasts(reports.podcast_review_summary(s.clean_reviews, s.clean_podcasts), min_reviews, top)
 
 
+def podcasts_reviewed_together(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """For each podcast, the others whose reviewers overlap most with its own."""
+    s = StarInputs(spark, folder)
+    in_fact = s.clean_podcasts.where(F.col("itunes_id").isNotNull()).select("podcast_id")
+    reviewers = s.clean_reviews.select("podcast_id", "author_id").distinct().join(in_fact, "podcast_id", "left_semi")
+    return listeners.podcasts_reviewed_together(reviewers, top)
+
+
+def distinctive_words_by_genre(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The words that set the reviews of each primary genre apart from all others."""
+    columns = ("podcast_id", "content", *star.REVIEW_IDENTITY)
+    return listeners.distinctive_words(StarInputs(spark, folder).facts_with("primary_genre", review_columns=columns), top=top)
+
+
 def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the fact table the dimension describes, by rows and podcasts."""
     s = StarInputs(spark, folder)
