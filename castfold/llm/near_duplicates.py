@@ -36,8 +36,8 @@ BAND_COORDINATES = 4
 LEADERS = 3
 #: Bits of a coordinate's dart in the sketch. Different darts differ in half of them.
 SKETCH_BITS = 4
-#: Comparisons of a bucket's texts that one task makes; larger buckets are split into blocks.
-BLOCK_COMPARISONS = 100_000
+#: Texts on each side of a block of comparisons; the texts of a larger bucket are dealt to a grid of blocks.
+BLOCK_TEXTS = 300
 _UNIT = np.float64(2.0**-64)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -154,24 +154,29 @@ def _links_between_groups(met: DataFrame, roots: DataFrame, regions: DataFrame,
     """Distinct ``(u, v)``: the roots of groups that a link between two texts of a bucket joins.
 
     Every text outside the largest group of a bucket is compared with all texts of its other groups,
-    as the condition of a join, so that only links become rows. The more comparisons a bucket takes, the
-    more blocks its texts are dealt to. Texts that share several buckets are compared in one of them.
+    as the condition of a join, so that only links become rows. Both sides are dealt to a grid: a text goes to
+    every block of its row or column, which makes far fewer copies than comparisons. Texts that share several
+    buckets are compared in one of them.
     """
     placed = met.join(roots, "first", "left").select(
         "first", "weight", "sketch", "bands", F.coalesce("root", "first").alias("root"), F.explode("bands").alias("band")
     )
-    largest = (
+    blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    largest = materialize(
         placed.groupBy("band", "root").count().groupBy("band")
         .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("n"))
         .where("n > most")
-        .select("band", "largest", F.ceil(F.col("n") * (F.col("n") - F.col("most")) / BLOCK_COMPARISONS).cast("int").alias("blocks"))
+        .select("band", "largest", blocks(F.col("n")).alias("rows"), blocks(F.col("n") - F.col("most")).alias("columns")),
+        "buckets",
     )
     mixed = placed.join(largest, "band").join(regions.withColumnRenamed("id", "first"), "first")
-    inside = mixed.withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
+    dealt = lambda blocks: F.pmod(F.xxhash64("first"), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    inside = mixed.withColumn("row", dealt("rows")).withColumn("column", every("columns"))
     other = [F.col(c).alias(f"other_{c}") for c in ("weight", "sketch", "bands", "root", "regions")]
-    outside = mixed.where("root <> largest").select("band", *other, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    outside = mixed.where("root <> largest").select("band", *other, dealt("columns").alias("column"), every("rows").alias("row"))
     return (
-        inside.join(outside.hint("merge"), ["band", "block"])
+        inside.join(outside.hint("merge"), ["band", "row", "column"])
         .where(
             (F.col("root") != F.col("other_root"))
             & _alike_in_weight("weight", "other_weight", threshold)
@@ -207,7 +212,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "texts",
     )
     band = texts.select("first", "weight", "sketch", F.explode("bands").alias("band"))
-    shared = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # What is known of each bucket is stored before it is joined to the texts: adaptive execution splits the
+    # texts of a very large bucket only if both sides of the join are shuffled for it alone.
+    shared = materialize(band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     met = materialize(
         band.join(shared, "band").groupBy("first", "weight", "sketch").agg(F.sum("n").alias("n"), F.collect_list("band").alias("bands")),
         "meetings",
@@ -217,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chosen = [F.max_by(leader, F.struct("n", F.xxhash64("first")))] + [
         F.max_by(leader, F.xxhash64("first", F.lit(k))) for k in range(1, LEADERS)
     ]
-    leaders = members.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
+    leaders = materialize(members.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders")), "leaders")
     pairs = (
         members.join(leaders, "band")
         .groupBy("first", "weight")

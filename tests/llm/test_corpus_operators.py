@@ -55,9 +55,9 @@ def test_near_duplicates_join_copies_and_leave_others(table):
     assert kept.columns == docs.columns
 
 
-@pytest.mark.parametrize("comparisons", [100_000, 5])
-def test_near_duplicate_chains_equal_brute_force(table, monkeypatch, comparisons):
-    monkeypatch.setattr(near_duplicates, "BLOCK_COMPARISONS", comparisons)
+@pytest.mark.parametrize("block", [300, 4])
+def test_near_duplicate_chains_equal_brute_force(table, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     """Texts that share one passage, in chains of small edits: many groups meet in the same buckets."""
     rng, texts = random.Random(9), []
     passage = sentence(70, 90).split()
