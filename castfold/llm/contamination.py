@@ -88,8 +88,14 @@ def contamination(
         same = (F.col("known_length") == F.col("length")) & (F.col("known_key") == own_key) & (F.col("known_proof").bitwiseXOR(own_proof) == 0)
         hits = seen.join(F.broadcast(known), same)
     else:
-        slim = seen.select("id", "same", "n_words", "start", "length", own_key.alias("known_key"), own_proof.alias("known_proof"), F.col("length").alias("known_length"))
-        hits = slim.join(known, ["known_length", "known_key", "known_proof"])
+        columns = ["id", "same", "n_words", "start", "length", "items"]
+        slim = seen.where(~of_itself).select(*columns[:-1], own_key.alias("key"), own_proof.alias("proof"))
+        # The rows for the documents themselves would all have one key, so they stay out of the shuffle.
+        themselves = docs.select(
+            F.col(id_col).alias("id"), F.xxhash64(text_col).alias("same"), F.size(_words(F.col(text_col))).alias("n_words"),
+            F.lit(-1).alias("start"), F.lit(lengths[0]).alias("length"), F.array().cast("array<string>").alias("items"),
+        )
+        hits = slim.join(windows, ["length", "key", "proof"]).select(*columns).union(themselves)
     found = hits.groupBy("id", "same").agg(
         F.max("n_words").cast("bigint").alias("n_words"),
         F.count_if(of_itself).alias("copies"),

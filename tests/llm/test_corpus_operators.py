@@ -79,7 +79,9 @@ def test_near_duplicate_chains_equal_brute_force(table, monkeypatch, block):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(root))
 
 
-def test_contamination_equals_brute_force(spark, table):
+@pytest.mark.parametrize("most_sent", [500_000, 0])
+def test_contamination_equals_brute_force(spark, table, monkeypatch, most_sent):
+    monkeypatch.setattr(contamination, "MOST_SENT_WINDOWS", most_sent)
     item, short = sentence(5, 20), "Tiny ITEM here"
     texts = [f"{sentence(6, 30)} {item} {sentence(7, 10)}", f"x tiny item, here y {item.upper()}", sentence(8, 40), None, "", item, item]
     bench = spark.createDataFrame([("b", item), ("a", short), ("e", ""), (None, None)], "item_id string, text string")
