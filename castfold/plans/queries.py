@@ -25,6 +25,7 @@ from castfold.operators.limits import limit_keys
 from castfold.operators.lookup import round_report
 from castfold.plans import enrichment, listeners, reports, star
 from castfold.plans.star_inputs import StarInputs
+from castfold.sources import fs
 from castfold.sources.delimited import export_delimited as write_delimited
 from castfold.sources.delimited import load_delimited
 from castfold.sources.documents import export_json_documents as write_documents
@@ -415,12 +416,18 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
+def _arriving(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Where a stream finds the files of ``table``, and their names: it is one file, or a folder of files."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return (path, "*") if fs.is_folder(spark, path) else (folder, f"{table}.parquet")
+
+
 def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews cleaned as a stream into a checkpointed sink."""
     from castfold import streaming
 
     sink, ckpt = _stream_dirs(spark, "stream-clean")
-    return streaming.stream_clean_reviews(streaming.review_stream(spark, folder, "reviews.parquet"), sink, ckpt)
+    return streaming.stream_clean_reviews(streaming.review_stream(spark, *_arriving(spark, folder, "reviews")), sink, ckpt)
 
 
 def stream_review_fact_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,7 +436,7 @@ def stream_review_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 
     sink, ckpt = _stream_dirs(spark, "stream-fact")
     podcasts = StarInputs(spark, folder).clean_podcasts
-    return streaming.review_fact_append(streaming.review_stream(spark, folder, "reviews.parquet"), podcasts, sink, ckpt)
+    return streaming.review_fact_append(streaming.review_stream(spark, *_arriving(spark, folder, "reviews")), podcasts, sink, ckpt)
 
 
 def stream_rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,7 +466,7 @@ def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
     base = scratch_path(spark, "stream-lookup")
     lookup = MetadataLookup(f"{base}/store", enrichment.recorded_service(s.responses), s.base_url)
-    return streaming.metadata_lookup_stream(streaming.podcast_stream(spark, folder, "podcasts.parquet"), lookup, f"{base}/checkpoint")
+    return streaming.metadata_lookup_stream(streaming.podcast_stream(spark, *_arriving(spark, folder, "podcasts")), lookup, f"{base}/checkpoint")
 
 
 def lookup_latency_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streaming jobs over a whole table end with the same result as their batch versions."""
 
+import pytest
+
+from castfold import schemas
 from castfold.plans import queries, job_sql
 from tests.compare import diff, duck_run
 
@@ -32,3 +35,32 @@ def test_stream_lookup_equals_batch(spark, data_dir):
     df = queries.stream_metadata_lookup(spark, folder)
     rows, cols = duck_run(job_sql("enrich_itunes_metadata"), folder)
     assert diff(df.collect(), df.columns, rows, cols) is None
+
+
+# Made-up reviews and podcasts for the tests below.
+REVIEWS = [("p1", "t", "c", 5.0, "A", "2021-03-01"), ("p1", "t", "c", 4.0, "B", "2021-03-01"), ("p2", "t", "c", 1.0, "A", "2021-03-09")]
+PODCASTS = [("p1", "1", "s", "u", "t"), ("p2", "2", "s", "u", "t")]
+ANSWERS = [
+    (n, key, 1, 200, '{"results": [{"collectionId": %s, "artistName": "x", "contentAdvisoryRating": "Clean"}]}' % key)
+    for n, key in enumerate(["1", "2"])
+]
+
+
+@pytest.fixture()
+def tables_of_many_files(spark, scratch):
+    for name, rows, schema in (
+        ("reviews", REVIEWS, schemas.RAW_REVIEWS),
+        ("podcasts", PODCASTS, schemas.RAW_PODCASTS),
+        ("lookup_responses", ANSWERS, "request_id long, itunes_id string, attempt int, status int, body string"),
+    ):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_stream_clean_reads_a_table_of_many_files(spark, tables_of_many_files):
+    assert queries.stream_clean_reviews(spark, tables_of_many_files).count() == 3
+
+
+def test_stream_fact_and_lookup_read_tables_of_many_files(spark, tables_of_many_files):
+    assert queries.stream_review_fact_append(spark, tables_of_many_files).count() == 3
+    assert queries.stream_metadata_lookup(spark, tables_of_many_files).count() == 2
