@@ -455,7 +455,7 @@ def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     from castfold import streaming
 
     sink, ckpt = _stream_dirs(spark, "stream-daily")
-    return streaming.daily_review_counts(streaming.review_stream(spark, folder, "reviews.parquet"), sink, ckpt)
+    return streaming.daily_review_counts(streaming.review_stream(spark, *_arriving(spark, folder, "reviews")), sink, ckpt)
 
 
 def stream_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:

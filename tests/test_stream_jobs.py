@@ -64,3 +64,8 @@ def test_stream_clean_reads_a_table_of_many_files(spark, tables_of_many_files):
 def test_stream_fact_and_lookup_read_tables_of_many_files(spark, tables_of_many_files):
     assert queries.stream_review_fact_append(spark, tables_of_many_files).count() == 3
     assert queries.stream_metadata_lookup(spark, tables_of_many_files).count() == 2
+
+
+def test_stream_daily_counts_read_a_table_of_many_files(spark, tables_of_many_files):
+    days = {str(r.day): r.reviews for r in queries.stream_daily_review_counts(spark, tables_of_many_files).collect()}
+    assert days == {"2021-03-01": 2}
