@@ -446,7 +446,7 @@ def stream_rating_by_advisory(spark: SparkSession, folder: str) -> DataFrame:
     s = StarInputs(spark, folder)
     sink, ckpt = _stream_dirs(spark, "stream-advisory")
     return streaming.rating_by_advisory_stream(
-        streaming.review_stream(spark, folder, "reviews.parquet"), s.clean_podcasts, s.dim, sink, ckpt
+        streaming.review_stream(spark, *_arriving(spark, folder, "reviews")), s.clean_podcasts, s.dim, sink, ckpt
     )
 
 

@@ -69,3 +69,8 @@ def test_stream_fact_and_lookup_read_tables_of_many_files(spark, tables_of_many_
 def test_stream_daily_counts_read_a_table_of_many_files(spark, tables_of_many_files):
     days = {str(r.day): r.reviews for r in queries.stream_daily_review_counts(spark, tables_of_many_files).collect()}
     assert days == {"2021-03-01": 2}
+
+
+def test_stream_rating_reads_tables_of_many_files(spark, tables_of_many_files):
+    found = [tuple(r) for r in queries.stream_rating_by_advisory(spark, tables_of_many_files).collect()]
+    assert found == [("Clean", 3, 10 / 3)]
