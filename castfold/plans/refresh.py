@@ -11,6 +11,7 @@ and the lookup answers are stored, so a rerun over the same input writes identic
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,11 @@ def build_star_schema(
     fail_on_lookup_error: bool = False,
     input_options: dict[str, dict[str, str]] | None = None,
     n_limit: int | None = None,
-) -> dict[str, DataFrame]:
-    """The six tables of a full refresh and the dimension's quarantine, checked but not yet written.
+) -> Iterator[tuple[str, DataFrame]]:
+    """The six tables of a full refresh and the dimension's quarantine by name, checked but not yet written.
+
+    Each is built when it is asked for. The reviews come last: what is wrong with a smaller table shows before
+    the largest ones are built.
 
     ``inputs`` maps ``reviews``, ``podcasts`` and ``categories`` to source paths. ``input_options``
     holds reader options by source, such as the table of a database file. Each refresh looks
@@ -72,24 +76,19 @@ def build_star_schema(
     podcasts_stored = materialize(podcasts, "s_podcasts_kaggle")
     candidates = materialize(star.dimension_candidates(results, podcasts_stored), "d_podcasts_candidates")
     dim, quarantine = star.build_dimension(candidates, mode="quarantine")
-    # The fact reads the stored, numbered staging copy: the text rules run once per review.
-    s_reviews = number_rows(reviews, None, "review_id")
-    tables = {
-        "s_reviews": s_reviews,
+    yield QUARANTINE, star.quarantine_rows(quarantine)
+    documents = enrichment.hits(results).select(F.col("document").alias("metadata"))
+    small = {
         "s_podcasts_kaggle": podcasts_stored,
         "s_categories": materialize(categories, "s_categories"),
-        "s_podcasts_itunes": number_rows(
-            enrichment.hits(results).select(F.col("document").alias("metadata")), None, "metadata_staging_id"
-        ),
+        "s_podcasts_itunes": number_rows(documents, None, "metadata_staging_id"),
         "d_podcasts": dim,
-        "f_reviews": number_rows(
-            star.fact_rows(s_reviews.drop("review_id"), podcasts_stored, raw["reviews"].select("podcast_id")),
-            None,
-            "review_id",
-        ),
     }
-    validated = {name: store.validate(name, df) for name, df in tables.items()}
-    return validated | {QUARANTINE: star.quarantine_rows(quarantine)}
+    for name, rows in small.items():
+        yield name, store.validate(name, rows)
+    staged, facts = star.staged_reviews_and_facts(reviews, podcasts_stored, raw["reviews"].select("podcast_id"))
+    yield "s_reviews", store.validate("s_reviews", staged)
+    yield "f_reviews", store.validate("f_reviews", facts)
 
 
 def refresh_star_schema(spark: SparkSession, inputs: dict[str, str], output: str, **settings) -> DataFrame:
@@ -99,7 +98,7 @@ def refresh_star_schema(spark: SparkSession, inputs: dict[str, str], output: str
     """
     store = StarSchemaStore(spark, f"{output}/tables")
     store.declare()
-    tables = build_star_schema(spark, inputs, output, **settings)
+    tables = dict(build_star_schema(spark, inputs, output, **settings))
     quarantine = tables.pop(QUARANTINE)
     for name, df in tables.items():
         store.replace(name, df, validated=True)
@@ -114,5 +113,4 @@ def publish_star_schema(spark: SparkSession, inputs: dict[str, str], output: str
     the next refresh needs no clean-up. ``settings`` are those of ``build_star_schema``.
     """
     store = store or VersionedTables(spark, f"{output}/versions")
-    tables = build_star_schema(spark, inputs, output, **settings)
-    return store.publish({name: store.write(name, df) for name, df in tables.items()})
+    return store.publish({name: store.write(name, df) for name, df in build_star_schema(spark, inputs, output, **settings)})

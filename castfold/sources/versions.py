@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from castfold.sources import fs
+from castfold.workspace import COMPRESSION
 
 
 class Version:
@@ -67,7 +68,7 @@ class VersionedTables:
         With ``after`` the table is that version's followed by ``rows``; only ``rows`` are written.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}/{table}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         self._pending.add(folder)
         before = after.tables[table]["folders"] if after is not None else []
         return {"schema": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields), "folders": [*before, folder]}

@@ -1,6 +1,15 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-from castfold.plans import cleaning, queries
+import datetime as dt
+
+import pytest
+
+from castfold import schemas
+from castfold.operators.lookup import ReplayTransport
+from castfold.plans import cleaning, queries, star
+from castfold.plans.refresh import build_star_schema
+from castfold.sources.tables import StarSchemaStore
+from castfold.workspace import scratch_path
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -30,3 +39,31 @@ def test_star_and_report_plans_stay_in_the_jvm(spark, data_dir):
     for name in ("rating_by_advisory", "podcast_review_summary", "rating_by_genre", "dimension_violations"):
         plan = plan_text(getattr(queries, name)(spark, folder))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_staged_reviews_and_facts_are_numbered_alike_on_every_run(spark):
+    row = lambda i: (f"p{i % 7 % 5}", "made up", f"text {i % 90}", 1.0, "a", dt.datetime(2020, 1, 1))
+    reviews = spark.createDataFrame([row(i) for i in range(100)], schemas.CLEAN_REVIEWS)
+    listed = [("p0", "10"), ("p0", "11"), ("p1", "12"), ("p2", None), ("p9", "13")]  # p0 is listed twice, p3 and p4 never
+    podcasts = spark.createDataFrame(listed, "podcast_id string, itunes_id string")
+    tables = [star.staged_reviews_and_facts(reviews.repartition(n), podcasts) for n in (1, 5)]
+    staged, facts = [[sorted(map(tuple, t.collect())) for t in both] for both in zip(*tables)]
+    assert staged[0] == staged[1] and facts[0] == facts[1]
+    assert sorted(r[1:] for r in staged[0]) == sorted(map(tuple, reviews.collect()))
+    assert sorted(r[1:] for r in facts[0]) == sorted(map(tuple, star.fact_rows(reviews, podcasts).collect()))
+    for rows in (staged[0], facts[0]):
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_smaller_tables_are_checked_before_reviews_are_built(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(StarSchemaStore, "validate", lambda self, name, rows: names.append(name) or rows)
+    monkeypatch.setattr(star, "staged_reviews_and_facts", lambda *_: 1 / 0)
+    base = scratch_path(spark, "sources")
+    for name, schema in (("reviews", schemas.RAW_REVIEWS), ("podcasts", schemas.RAW_PODCASTS), ("categories", schemas.RAW_CATEGORIES)):
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}")
+    inputs = {name: f"{base}/{name}" for name in ("reviews", "podcasts", "categories")}
+    recorded = spark.createDataFrame([], "request_id long, itunes_id string, attempt int, status int, body string")
+    with pytest.raises(ZeroDivisionError):
+        dict(build_star_schema(spark, inputs, base, transport=ReplayTransport(recorded)))
+    assert set(names) == set(schemas.TABLES) - {"s_reviews", "f_reviews"}
