@@ -44,6 +44,7 @@ def number_rows(
     id_col: str = "row_id",
     offset: int = 0,
     num_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``offset + 1 .. offset + N``.
 
@@ -51,27 +52,30 @@ def number_rows(
     open but repeatable: rows are hash-partitioned on all columns and sorted by all columns
     inside each partition. The result is read from a stored copy, so it can be used by
     several actions without renumbering. The new column comes first.
+
+    ``in_place`` numbers the rows where they are, without moving or sorting them. That is for tables whose
+    stored numbers are kept: another run over the same rows may number them otherwise.
     """
     if offset < 0:
         raise ValueError("offset must be >= 0")
     spark = df.sparkSession
     cols = df.columns
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if order is not None:
+    part = F.shiftright("_tag", _LOCAL_BITS)
+    if in_place:
+        tagged = df
+    elif order is not None:
         sort = _sort_exprs(order)
-        parted = df.repartitionByRange(n, *sort)
+        tagged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     else:
         # Sorting on the row hash first keeps equal rows adjacent and the order fixed, while
         # most comparisons stop at one long instead of long text columns.
         row_hash = F.xxhash64(*[F.col(c) for c in cols])
         # Buckets follow the order of the hashes, so their number doesn't change the rows' numbers.
         upper = F.shiftrightunsigned(row_hash, 32)
-        bucket = F.shiftright(upper * F.lit(BUCKETS_PER_PARTITION * n), 32)
-        sort = [bucket.asc(), row_hash.asc()] + _sort_exprs(cols)
-        parted = df.repartition(n, bucket)
-    tagged = parted.sortWithinPartitions(*sort).withColumn("_tag", F.monotonically_increasing_id())
-    part = F.shiftright("_tag", _LOCAL_BITS) if order is not None else bucket
-    stored = materialize(tagged.withColumn("_part", part), "dense-key")
+        part = F.shiftright(upper * F.lit(BUCKETS_PER_PARTITION * n), 32)
+        tagged = df.repartition(n, part).sortWithinPartitions(part.asc(), row_hash.asc(), *_sort_exprs(cols))
+    stored = materialize(tagged.withColumn("_tag", F.monotonically_increasing_id()).withColumn("_part", part), "dense-key")
     # A part lies in one partition, row after row, so its first tag gives each row's place.
     counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_tag").alias("_first"))
     # One row per range partition: the window runs over the partition counts, not the data.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castfold import schemas
-from castfold.operators.changes import added_rows, copies_by_row, removed_keys
+from castfold.operators.changes import added_rows, copies_by_row, fingerprint, removed_keys
 from castfold.operators.keys import number_rows
 from castfold.operators.lookup import MetadataLookup
 from castfold.plans import cleaning, enrichment, star
@@ -28,6 +28,7 @@ from castfold.workspace import materialize
 
 TOTALS, SUMMARY = "rating_totals", "rating_summary"
 _TOTALS_BY = ["itunes_id", "month", "rating"]
+_TEXTS, _PRINTS = ["title", "content"], ["_texts_a", "_texts_b"]
 _SUMMARY_BY = ["month", "primary_genre", "advisory_rating"]
 
 
@@ -43,20 +44,30 @@ class Change:
     gone: DataFrame | None = None
 
 
-def update_table(store: VersionedTables, before: Version | None, table: str, fresh: DataFrame, key: str) -> Change:
+def with_text_prints(rows: DataFrame) -> DataFrame:
+    """Reviews or facts with 128 bits that stand for their texts when rows are compared."""
+    return rows.withColumn("_texts", fingerprint(rows, _TEXTS)).withColumns({c: F.col(f"_texts.{c[-1]}") for c in _PRINTS}).drop("_texts")
+
+
+def update_table(store: VersionedTables, before: Version | None, table: str, fresh: DataFrame, key: str, texts: DataFrame | None = None) -> Change:
     """Store what turns ``table`` of version ``before`` into the rows of ``fresh``.
 
     ``key`` identifies stored rows. If ``fresh`` lacks it, it is a surrogate number: stored rows that
     stay keep theirs, and new ones continue from the highest. Of several copies of a row, those
-    with the lowest keys stay.
+    with the lowest keys stay. With ``texts``, rows that have the texts
+    and text prints of ``fresh``, prints are compared in place of texts, and only new rows get theirs.
     """
+    columns = [c for c in fresh.columns if c not in _PRINTS]
+    compared = [c for c in fresh.columns if c not in _TEXTS] if texts is not None else columns
     check = StarSchemaStore(store.spark, store.root)
     numbered = key not in fresh.columns
     if before is None or table not in before:
-        rows = check.validate(table, number_rows(fresh, None, key) if numbered else materialize(fresh, table))
+        whole = fresh.select(*columns)
+        rows = check.validate(table, number_rows(whole, None, key, in_place=True) if numbered else materialize(whole, table))
         return Change(store.write(table, rows), 0, rows.count(), 0, rows)
-    stored, columns = before.read(table), fresh.columns
-    copies = materialize(copies_by_row(stored, fresh, columns), f"{table}-copies")
+    stored = before.read(table)
+    told_apart = with_text_prints(stored) if texts is not None else stored
+    copies = materialize(copies_by_row(told_apart, fresh, compared), f"{table}-copies")
     sums = copies.agg(
         F.coalesce(F.sum(F.least("stored", "fresh")), F.lit(0)).alias("kept"),
         F.coalesce(F.sum(F.greatest(F.col("fresh") - F.col("stored"), F.lit(0))), F.lit(0)).alias("added"),
@@ -64,12 +75,14 @@ def update_table(store: VersionedTables, before: Version | None, table: str, fre
     ).first()
     change = Change(before.tables[table], sums.kept, sums.added, sums.removed)
     if sums.added:
-        new = added_rows(fresh, copies, columns)
+        new = added_rows(fresh, copies, compared)
+        if texts is not None:
+            new = new.join(texts.select(*_PRINTS, *_TEXTS).dropDuplicates(_PRINTS), _PRINTS).select(*columns)
         highest = stored.agg(F.max(key)).first()[0] or 0 if numbered else 0
-        new = number_rows(new, None, key, offset=highest) if numbered else materialize(new, f"{table}-added")
+        new = number_rows(new, None, key, offset=highest, in_place=True) if numbered else materialize(new, f"{table}-added")
         change.new = check.validate(table, new)
     if sums.removed:
-        keys = materialize(removed_keys(stored, copies, columns, key), f"{table}-removed")
+        keys = materialize(removed_keys(told_apart, copies, compared, key), f"{table}-removed")
         change.gone = stored.join(keys, key, "left_semi")
         kept = stored.join(keys, key, "left_anti")
         # The kept rows and the new ones hold different keys, so the table's key stays unique.
@@ -122,9 +135,11 @@ def update_star_schema(
     results = lookup.run(keys, fail_on_error=False, retry_errors=True)
     listed = materialize(cleaning.clean_podcasts(podcasts), "s_podcasts_kaggle")
     dimension = materialize(star.passing(star.dimension_candidates(results, listed)), "d_podcasts")
-    facts = star.fact_rows(cleaning.clean_reviews(reviews), listed, reviews.select("podcast_id"))
+    # Texts are reduced before the reviews meet their podcasts, so that comparing facts doesn't move them.
+    printed = with_text_prints(cleaning.clean_reviews(reviews))
+    facts = star.fact_rows(printed, listed, reviews.select("podcast_id"))
     changes = {
-        "f_reviews": update_table(store, before, "f_reviews", facts, "review_id"),
+        "f_reviews": update_table(store, before, "f_reviews", facts, "review_id", texts=printed),
         "d_podcasts": update_table(store, before, "d_podcasts", dimension, "itunes_id"),
     }
     if before is None or any(c.added or c.removed for c in changes.values()):
