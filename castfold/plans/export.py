@@ -37,7 +37,8 @@ def export_table(rows: DataFrame, folder: str, table: str, append: bool = True)
     number = schemas.SURROGATE.get(table)
     if number is not None:
         offset = 0 if stored is None else stored.agg(F.max(number)).first()[0] or 0
-        rows = number_rows(rows, None, number, offset=offset)
+        rows = number_rows(rows, None, number, offset=offset, in_place=True)
+        stored = None  # all new numbers lie above the stored ones
     else:
         rows = materialize(rows, f"export-{table}")
     checked = StarSchemaStore(spark, folder).validate(table, rows, stored)

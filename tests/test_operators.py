@@ -79,3 +79,10 @@ def test_split_hot_join_matches_plain_join(spark):
         split = split_hot_join(large, small, "k", how, num_partitions=8)
         assert sorted(map(tuple, split.collect()), key=str) == plain
         assert "_salt" not in split.columns
+
+
+def test_rows_numbered_in_place_stay_where_they_are(spark):
+    df = spark.createDataFrame([(i % 3,) for i in range(50)], "v int").repartition(3).localCheckpoint()
+    order = [r.v for r in df.collect()]
+    rows = sorted(number_rows(df, None, "id", offset=10, in_place=True).collect())
+    assert [r.id for r in rows] == list(range(11, 61)) and [r.v for r in rows] == order
