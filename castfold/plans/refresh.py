@@ -113,4 +113,21 @@ def publish_star_schema(spark: SparkSession, inputs: dict[str, str], output: str
     the next refresh needs no clean-up. ``settings`` are those of ``build_star_schema``.
     """
     store = store or VersionedTables(spark, f"{output}/versions")
-    return store.publish({name: store.write(name, df) for name, df in build_star_schema(spark, inputs, output, **settings)})
+    built, entries = {}, {}
+    for name, df in build_star_schema(spark, inputs, output, **settings):
+        built[name] = df
+        if name == "f_reviews":
+            entries |= _store_reviews(store, built["s_podcasts_kaggle"], built["s_reviews"], df)
+        elif name != "s_reviews":
+            entries[name] = store.write(name, df)
+    return store.publish(entries)
+
+
+def _store_reviews(store: VersionedTables, podcasts: DataFrame, staged: DataFrame, facts: DataFrame) -> dict[str, dict]:
+    """``s_reviews`` and ``f_reviews`` for ``publish``: what both hold under the same numbers is stored once."""
+    with_key = staged.groupBy("podcast_id").count().join(podcasts.where("itunes_id IS NOT NULL"), "podcast_id", "left_semi")
+    last = with_key.agg(F.sum("count")).first()[0] or 0
+    both = store.write("f_reviews", facts.where(F.col("review_id") <= last))
+    shared = Version(store.spark, 0, {"s_reviews": both, "f_reviews": both})
+    tables = {"s_reviews": staged, "f_reviews": facts}
+    return {name: store.write(name, rows.where(F.col("review_id") > last), after=shared) for name, rows in tables.items()}

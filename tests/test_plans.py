@@ -7,9 +7,10 @@ import pytest
 from castfold import schemas
 from castfold.operators.lookup import ReplayTransport
 from castfold.plans import cleaning, queries, star
-from castfold.plans.refresh import build_star_schema
+from castfold.plans.refresh import build_star_schema, publish_star_schema, refresh_star_schema
 from castfold.sources.tables import StarSchemaStore
 from castfold.workspace import scratch_path
+from tests.test_jobs import PODCASTS, REVIEWS, doc, responses
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -53,6 +54,26 @@ def test_staged_reviews_and_facts_are_numbered_alike_on_every_run(spark):
     assert sorted(r[1:] for r in facts[0]) == sorted(map(tuple, star.fact_rows(reviews, podcasts).collect()))
     for rows in (staged[0], facts[0]):
         assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+    both = sum(r[1] in ("p0", "p1") for r in staged[0])
+    assert [r[:1] + r[2:] for r in facts[0][:both]] == staged[0][:both]
+
+
+def test_published_reviews_and_facts_share_their_texts(spark):
+    base = scratch_path(spark, "sources")
+    categories = spark.createDataFrame([("p1", "arts")], schemas.RAW_CATEGORIES)
+    reviews = spark.createDataFrame(REVIEWS + [("p404", "made up", "of no podcast", 1.0, "Z", "2022-05-05")], schemas.RAW_REVIEWS)
+    podcasts = spark.createDataFrame(PODCASTS + [("p1", "700", "s", "u", "Listed again")], schemas.RAW_PODCASTS)
+    for name, rows in (("reviews", reviews), ("podcasts", podcasts), ("categories", categories)):
+        rows.write.parquet(f"{base}/{name}")
+    inputs = {name: f"{base}/{name}" for name in ("reviews", "podcasts", "categories")}
+    service = ReplayTransport(responses(spark, [("100", 1, 200, doc(100))]))
+    version = publish_star_schema(spark, inputs, base, transport=service)
+    refresh_star_schema(spark, inputs, base, transport=service)
+    for name in schemas.TABLES:
+        expected = StarSchemaStore(spark, f"{base}/tables").read(name)
+        assert version.read(name).columns == expected.columns
+        assert sorted(map(str, version.read(name).collect())) == sorted(map(str, expected.collect()))
+    assert set(version.tables["s_reviews"]["folders"]) & set(version.tables["f_reviews"]["folders"])
 
 
 def test_smaller_tables_are_checked_before_reviews_are_built(spark, monkeypatch):
