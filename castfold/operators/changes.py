@@ -36,13 +36,14 @@ def copies_by_row(stored: DataFrame, fresh: DataFrame, columns: Sequence[str]) -
 
 def added_rows(fresh: DataFrame, copies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of ``fresh`` beyond those stored: ``fresh - stored`` copies of each."""
-    new = copies.where("fresh > stored").select("row", (F.col("fresh") - F.col("stored")).alias("n"))
-    found = fresh.select(*columns, fingerprint(fresh, columns).alias("row")).join(new, "row", "left_semi")
-    # One of each row, then as many copies as are missing, in short runs.
-    once = found.dropDuplicates(["row"]).join(new, "row")
+    new = copies.where("fresh > stored").select("row", (F.col("fresh") - F.col("stored")).alias("n"), (F.col("stored") == 0).alias("unknown"))
+    found = fresh.select(*columns, fingerprint(fresh, columns).alias("row")).join(new, "row")
+    # Of rows that are stored too, one each, then as many copies as are missing, in short runs.
+    once = found.where("NOT unknown").dropDuplicates(["row"])
     runs = once.withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {_COPIES}"))))
     last = F.least(F.lit(_COPIES), F.col("n") - F.col("run") * _COPIES)
-    return runs.withColumn("copy", F.explode(F.sequence(F.lit(1), last))).select(*columns)
+    missing = runs.withColumn("copy", F.explode(F.sequence(F.lit(1), last)))
+    return found.where("unknown").select(*columns).unionAll(missing.select(*columns))
 
 
 def removed_keys(stored: DataFrame, copies: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

@@ -66,7 +66,10 @@ def update_table(store: VersionedTables, before: Version | None, table: str, fre
         rows = check.validate(table, number_rows(whole, None, key, in_place=True) if numbered else materialize(whole, table))
         return Change(store.write(table, rows), 0, rows.count(), 0, rows)
     stored = before.read(table)
-    told_apart = with_text_prints(stored) if texts is not None else stored
+    told_apart = stored
+    if texts is not None:
+        # Stored, as they are read once to compare them and again to pick the new ones.
+        told_apart, fresh = with_text_prints(stored), materialize(fresh.select(*compared), f"{table}-fresh")
     copies = materialize(copies_by_row(told_apart, fresh, compared), f"{table}-copies")
     sums = copies.agg(
         F.coalesce(F.sum(F.least("stored", "fresh")), F.lit(0)).alias("kept"),

@@ -9,7 +9,7 @@ import pytest
 from castfold.operators.changes import added_rows, copies_by_row, removed_keys
 from castfold.operators.lookup import MetadataLookup, ReplayTransport
 from castfold.plans import history
-from castfold.plans.incremental import SUMMARY, compare_summaries, rating_counts, rating_summary, update_star_schema
+from castfold.plans.incremental import SUMMARY, compare_summaries, rating_counts, rating_summary, update_star_schema, update_table, with_text_prints
 from castfold.sources.versions import VersionedTables
 from castfold.workspace import scratch_path
 from tests.test_jobs import PODCASTS, REVIEWS, doc, responses
@@ -17,6 +17,8 @@ from tests.test_jobs import PODCASTS, REVIEWS, doc, responses
 PODCAST = "podcast_id string, itunes_id string, slug string, itunes_url string, title string"
 REVIEW = "podcast_id string, title string, content string, rating double, author_id string, created_at string"
 
+FACT = "itunes_id string, podcast_id string, title string, content string, rating double, author_id string, created_at timestamp_ntz"
+
 
 def test_readers_see_whole_versions(spark):
     store = VersionedTables(spark, scratch_path(spark, "versions"))
@@ -63,6 +65,24 @@ def test_changes_equal_multiset_differences(spark):
         assert set(ids) - set(gone) == set(ids[: after[values]])  # the lowest stay
 
 
+def test_facts_are_built_once_to_be_compared(spark):
+    store = VersionedTables(spark, scratch_path(spark, "once"))
+    made = lambda n: spark.createDataFrame([("1", "p1", "made up", f"text {i}", 1.0, "a", dt.datetime(2020, 1, 1)) for i in range(n)], FACT)
+    first = update_table(store, None, "f_reviews", with_text_prints(made(3)), "review_id", texts=with_text_prints(made(3)))
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    fresh = with_text_prints(made(5))
+    before = store.publish({"f_reviews": first.entry})
+    change = update_table(store, before, "f_reviews", fresh.mapInArrow(counted, fresh.schema), "review_id", texts=fresh)
+    assert (change.kept, change.added, change.removed, built.value) == (3, 2, 0, 5)
+    assert sorted(r.content for r in change.new.collect()) == ["text 3", "text 4"]
+
+
 class Counting:
     """A recorded service that notes which keys are asked for."""
 
