@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from castfold import schemas
 from castfold.operators.lookup import ReplayTransport
-from castfold.plans import cleaning, queries, star
+from castfold.plans import cleaning, queries, staging, star
 from castfold.plans.refresh import build_star_schema, publish_star_schema, refresh_star_schema
 from castfold.sources.tables import StarSchemaStore
 from castfold.workspace import scratch_path
@@ -76,6 +77,15 @@ def test_published_reviews_and_facts_share_their_texts(spark):
     assert set(version.tables["s_reviews"]["folders"]) & set(version.tables["f_reviews"]["folders"])
 
 
+def test_large_files_are_staged_in_the_parts_they_are_read_in(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(staging, "number_rows", lambda rows, *_, num_partitions=None, **__: parts.append(num_partitions) or rows.withColumn("review_id", F.monotonically_increasing_id()))
+    reviews = spark.createDataFrame(REVIEWS, schemas.RAW_REVIEWS)
+    staging.refresh_reviews(StarSchemaStore(spark, scratch_path(spark, "staging")), reviews.repartition(9))
+    staging.refresh_reviews(StarSchemaStore(spark, scratch_path(spark, "staging")), reviews.coalesce(1))
+    assert parts == [9, int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_smaller_tables_are_checked_before_reviews_are_built(spark, monkeypatch):
     names = []
     monkeypatch.setattr(StarSchemaStore, "validate", lambda self, name, rows: names.append(name) or rows)
