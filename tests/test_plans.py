@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castfold import schemas
+from castfold.operators import skew
 from castfold.operators.lookup import ReplayTransport
 from castfold.plans import cleaning, queries, staging, star
 from castfold.plans.refresh import build_star_schema, publish_star_schema, refresh_star_schema
@@ -77,6 +78,12 @@ def test_published_reviews_and_facts_share_their_texts(spark):
     assert set(version.tables["s_reviews"]["folders"]) & set(version.tables["f_reviews"]["folders"])
 
 
+def test_large_tables_are_numbered_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 10)
+    small = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert skew.split_hot_join(spark.range(95).withColumnRenamed("id", "k"), small, "k", "left", fixed_parts=True).rdd.getNumPartitions() == 10
+
+
 def test_large_files_are_staged_in_the_parts_they_are_read_in(spark, monkeypatch):
     parts = []
     monkeypatch.setattr(staging, "number_rows", lambda rows, *_, num_partitions=None, **__: parts.append(num_partitions) or rows.withColumn("review_id", F.monotonically_increasing_id()))
