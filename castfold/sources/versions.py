@@ -9,7 +9,7 @@ A version exists once its file under ``published`` does. That file is written la
 in one step, so readers see all tables of a version or none, and a job that stops before leaves only
 folders that nothing refers to. Folders are never written again: a DataFrame opened from one version
 keeps reading it while later ones are published. A table that did not change, or only gained rows, shares
-its folders with the version before.
+its folders with the version before, and tables of one version that hold the same rows can share folders, too.
 """
 
 from __future__ import annotations
